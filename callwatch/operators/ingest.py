@@ -79,3 +79,8 @@ def prepare_calls(lines: DataFrame, header: str | None, fire_only: bool,
 def message_values(messages: DataFrame, keep: Sequence[str] = ("topic", "partition", "offset")) -> DataFrame:
     """Each message's value as text, key dropped; one message is always one line."""
     return messages.select(*keep, decode_utf8(F.col("value")).alias("value_text"))
+
+
+def topic_lines(messages: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """Decoded message values as call lines in a ``value`` column."""
+    return message_values(messages, keep=keep).withColumnRenamed("value_text", "value")

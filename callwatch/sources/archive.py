@@ -43,6 +43,7 @@ def read_archive_lines(spark: SparkSession, paths: str | Iterable[str], base_dir
     )
     return lines.select(
         relative_name(F.col("_metadata.file_path"), base_dir).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("value"),
     )
 
@@ -58,11 +59,13 @@ def archive_stream(spark: SparkSession, folder: str, base_dir: str,
     lines = (
         spark.readStream.format("text")
         .option("lineSep", "\n")
+        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
         .load(folder.rstrip("/") + "/")
     )
     return lines.select(
         relative_name(F.col("_metadata.file_path"), base_dir).alias("file_name"),
+        F.col("_metadata.file_modification_time").alias("file_time"),
         F.col("value"),
     )

@@ -27,7 +27,7 @@ CLEAN_TITLE = "cleansed count: "
 
 def scan_lines(spark: SparkSession, paths: str | Iterable[str], base_dir: str) -> DataFrame:
     """``file_name, value``: every line of every file, header lines included."""
-    return read_archive_lines(spark, paths, base_dir)
+    return read_archive_lines(spark, paths, base_dir).select("file_name", "value")
 
 
 @dataclass

@@ -1,8 +1,11 @@
 """Archive folders of gzip-compressed CSV export files.
 
-Gzip files do not split, so each file is read by one task; Spark packs many small files
-into one partition up to ``spark.sql.files.maxPartitionBytes``. Only a line feed ends a
-line, so a carriage return inside a line stays part of it.
+Each file is read whole (``wholetext``) and split into lines on the line feed only, so a
+carriage return inside a line stays part of it and a byte-order mark before the first
+line is kept: Hadoop's line reader would drop that mark, and the header test needs it.
+A file is one row until it is exploded into numbered lines; export files hold a few
+thousand lines, and gzip files are read by one task each anyway because they do not split.
+Spark packs many small files into one partition up to ``spark.sql.files.maxPartitionBytes``.
 """
 
 from __future__ import annotations
@@ -29,43 +32,52 @@ def relative_name(file_path: Column, base_dir: str) -> Column:
     return F.when(path.startswith(F.lit(base)), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
 
 
-def read_archive_lines(spark: SparkSession, paths: str | Iterable[str], base_dir: str) -> DataFrame:
-    """Lines of every text file under the given folders or globs, one row per line.
+def file_lines(files: DataFrame, base_dir: str) -> DataFrame:
+    """Whole-file rows (``value`` and Spark's ``_metadata``) to one row per line.
 
-    Columns: ``file_name`` (path relative to ``base_dir``) and ``value`` (the line without
-    its line feed). Blank lines are rows with an empty value; nothing is trimmed, dropped
-    or merged. The codec follows each file's extension.
+    Columns: ``file_name`` (relative to ``base_dir``), ``file_time`` (modification time),
+    ``line_no`` (from 1) and ``value``. A final line feed ends the last line and does not
+    start another; an empty file has no lines.
     """
-    lines = (
-        spark.read.option("lineSep", "\n")
-        .option("recursiveFileLookup", "true")
-        .text(_as_list(paths))
-    )
-    return lines.select(
+    text = F.col("value")
+    body = F.when(text.endswith("\n"), F.expr("substring(value, 1, char_length(value) - 1)")).otherwise(text)
+    lines = F.when(text == "", F.array().cast("array<string>")).otherwise(F.split(body, "\n", -1))
+    return files.select(
         relative_name(F.col("_metadata.file_path"), base_dir).alias("file_name"),
         F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("value"),
+        F.posexplode(lines).alias("_pos", "value"),
+    ).select("file_name", "file_time", (F.col("_pos") + 1).cast("int").alias("line_no"), "value")
+
+
+def read_archive_lines(spark: SparkSession, paths: str | Iterable[str], base_dir: str) -> DataFrame:
+    """Lines of every text file under the given files, folders or globs.
+
+    Columns: ``file_name, file_time, line_no, value``. Blank lines are rows with an empty
+    value; nothing is trimmed, dropped or merged. The codec follows each file's extension.
+    """
+    files = (
+        spark.read.format("text")
+        .option("wholetext", "true")
+        .option("recursiveFileLookup", "true")
+        .load(_as_list(paths))
     )
+    return file_lines(files, base_dir)
 
 
 def archive_stream(spark: SparkSession, folder: str, base_dir: str,
                    files_per_batch: int = 1) -> DataFrame:
-    """The archive folder as a stream: files in modification-time order, a few per batch.
+    """The archive folder as a stream of lines, files in modification-time order.
 
-    With ``files_per_batch=1`` each file is one micro-batch, even a file that holds only a
-    header. Files added later are picked up by the next run on the same checkpoint. The
-    age limit is lifted so that files uploaded long after their calls are still read.
+    ``files_per_batch`` files are taken per micro-batch. Files added later are picked up
+    by the next run on the same checkpoint. The age limit is lifted so that files
+    uploaded long after their calls are still read.
     """
-    lines = (
+    files = (
         spark.readStream.format("text")
-        .option("lineSep", "\n")
+        .option("wholetext", "true")
         .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
         .load(folder.rstrip("/") + "/")
     )
-    return lines.select(
-        relative_name(F.col("_metadata.file_path"), base_dir).alias("file_name"),
-        F.col("_metadata.file_modification_time").alias("file_time"),
-        F.col("value"),
-    )
+    return file_lines(files, base_dir)

@@ -49,15 +49,48 @@ def parse_calls(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "va
 
 
 def valid_calls(parsed: DataFrame) -> DataFrame:
-    """Rows of ``parse_calls`` that are not malformed, without the parse columns."""
+    """Rows of ``parse_calls`` that are not malformed, without the parse columns.
+
+    Meant for a parsed table that is stored or cached; on lines, ``parse_valid_calls``
+    avoids splitting each line twice.
+    """
     return parsed.where(~F.col("is_malformed")).drop("raw_line", "is_malformed")
 
 
+_CALL_ARRAY = "array<struct<" + ",".join(f"{name}:string" for name in CALL_FIELDS) + ">>"
+
+
+def parse_valid_calls(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
+    """The ``keep`` columns and the seven fields of every line that is not malformed.
+
+    Each line is split once: the split array is projected, then a generator emits one
+    call record for a valid line and none for a malformed one. Filtering on the split's
+    size instead would let Catalyst push the filter below the projection and run the
+    regular expression twice per line.
+    """
+    value = F.col(value_col)
+    with_parts = lines.select(*keep, value.alias("raw_line"), split_fields(value).alias(_PARTS))
+    bad = is_malformed(F.col("raw_line"), F.col(_PARTS))
+    record = F.struct(*[field(F.col(_PARTS), i).alias(name) for i, name in enumerate(CALL_FIELDS)])
+    calls = F.when(bad, F.array().cast(_CALL_ARRAY)).otherwise(F.array(record))
+    return with_parts.select(*keep, F.inline(calls))
+
+
 def rejected_lines(parsed: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The malformed rows: where they came from and the unchanged line."""
     return parsed.where(F.col("is_malformed")).select(*keep, "raw_line")
 
 
+def parse_rejected_lines(lines: DataFrame, keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
+    """The ``keep`` columns and ``raw_line`` of every malformed line, each line split once."""
+    value = F.col(value_col)
+    with_parts = lines.select(*keep, value.alias("raw_line"), split_fields(value).alias(_PARTS))
+    bad = is_malformed(F.col("raw_line"), F.col(_PARTS))
+    rows = F.when(bad, F.array(F.struct(F.col("raw_line").alias("raw_line")))).otherwise(
+        F.array().cast("array<struct<raw_line:string>>"))
+    return with_parts.select(*keep, F.inline(rows))
+
+
 def clean_call_types(calls: DataFrame) -> DataFrame:
     """Calls with ``call_type`` cleaned; every other column unchanged."""
     return calls.withColumn("call_type", clean_type(F.col("call_type")))
@@ -72,7 +105,7 @@ def prepare_calls(lines: DataFrame, header: str | None, fire_only: bool,
                   keep: Sequence[str] = (), value_col: str = "value") -> DataFrame:
     """Lines to cleaned valid calls: header drop, parse, set malformed aside, clean, and the
     fire filter when asked (omitted from the plan otherwise)."""
-    calls = clean_call_types(valid_calls(parse_calls(drop_header(lines, header, value_col), keep, value_col)))
+    calls = clean_call_types(parse_valid_calls(drop_header(lines, header, value_col), keep, value_col))
     return filter_fire_calls(calls) if fire_only else calls
 
 

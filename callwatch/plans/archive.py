@@ -44,9 +44,15 @@ def parsed_lines(spark: SparkSession, table_dir: str, keep=LINE_KEYS) -> DataFra
     return ingest.parse_calls(kept, keep=keep)
 
 
+def valid_lines(spark: SparkSession, table_dir: str, keep=LINE_KEYS) -> DataFrame:
+    """The seven raw fields of every kept line that is not malformed."""
+    lines = archive_lines(spark, table_dir).select(*keep, "value")
+    return ingest.parse_valid_calls(ingest.drop_header(lines, archive_header(spark, table_dir)), keep=keep)
+
+
 def cleaned_calls(spark: SparkSession, table_dir: str, keep=LINE_KEYS) -> DataFrame:
     """Valid calls with cleaned types."""
-    return ingest.clean_call_types(ingest.valid_calls(parsed_lines(spark, table_dir, keep)))
+    return ingest.clean_call_types(valid_lines(spark, table_dir, keep))
 
 
 def clean_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -73,7 +79,7 @@ def call_table(spark: SparkSession, table_dir: str) -> DataFrame:
 
 def bad_lines(spark: SparkSession, table_dir: str) -> DataFrame:
     """Malformed lines with their file and line number."""
-    return ingest.rejected_lines(parsed_lines(spark, table_dir), keep=LINE_KEYS)
+    return ingest.parse_rejected_lines(kept_lines(spark, table_dir), keep=LINE_KEYS)
 
 
 def calls_with_clean_types(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -111,7 +117,7 @@ def ranked_by_type(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def raw_to_clean_types(spark: SparkSession, table_dir: str) -> DataFrame:
-    return aggregates.type_variant_map(ingest.valid_calls(parsed_lines(spark, table_dir)))
+    return aggregates.type_variant_map(valid_lines(spark, table_dir))
 
 
 def spelling_variants(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -127,12 +133,12 @@ def monthly_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fill_profile(spark: SparkSession, table_dir: str) -> DataFrame:
-    return quality.field_fill_profile(ingest.valid_calls(parsed_lines(spark, table_dir)))
+    return quality.field_fill_profile(valid_lines(spark, table_dir))
 
 
 def printed_coordinates(spark: SparkSession, table_dir: str) -> DataFrame:
     """Longitude and latitude of each valid call as the detail report prints them."""
-    valid = ingest.valid_calls(parsed_lines(spark, table_dir))
+    valid = valid_lines(spark, table_dir)
     return valid.select(
         *LINE_KEYS,
         format_coordinate(F.col("longitude")).alias("lon_printed"),

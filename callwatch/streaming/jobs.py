@@ -192,7 +192,7 @@ class DistinctIncidents:
 
     def process_batch(self, messages: DataFrame, batch_id: int) -> None:
         spark = messages.sparkSession
-        calls = ingest.valid_calls(ingest.parse_calls(ingest.message_values(messages, keep=()), value_col="value_text"))
+        calls = ingest.parse_valid_calls(ingest.message_values(messages, keep=()), value_col="value_text")
         incident = F.when(F.col("incident_id") != "", F.col("incident_id"))
         batch = calls.agg(sketches.distinct_sketch(incident, self.lg_k).alias("sketch"))
         previous = state.read_version(spark, self.output_dir, batch_id - 1, _SKETCH_SCHEMA).select("sketch")

@@ -18,9 +18,28 @@ TOPIC_RECORDS = "topic_records"
 MONITOR_SETTINGS = "monitor_settings"
 
 
+LINE_TABLES = (CALL_LINES, FEED_LINES, TOPIC_RECORDS)
+
+
+def spread_partitions(df: DataFrame) -> DataFrame:
+    """Deal rows round-robin over every core when the scan yields fewer partitions.
+
+    A Parquet file is split by row groups, so a table of few large row groups is parsed
+    by few tasks, and parsing is the CPU-heavy step. At scale the input has far more
+    splits than cores and nothing is added; Spark sorts before a round-robin exchange, so
+    a retried task sees the same rows.
+    """
+    cores = df.sparkSession.sparkContext.defaultParallelism
+    return df.repartition(cores) if df.rdd.getNumPartitions() < cores else df
+
+
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
-    """One stored table; Catalyst prunes columns and pushes filters into the scan."""
-    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+    """One stored table; Catalyst prunes columns and pushes filters into the scan.
+
+    Line tables are spread over all cores when their scan has fewer partitions.
+    """
+    df = spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+    return spread_partitions(df) if name in LINE_TABLES else df
 
 
 @dataclass(frozen=True)

@@ -51,7 +51,7 @@ def type_report(spark: SparkSession, paths: str | Iterable[str], base_dir: str,
     kept = ingest.drop_header(scan_lines(spark, paths, base_dir), header)
     parsed = ingest.parse_calls(kept)
     columns = register_call_view(parsed)
-    raw = spark.sql(f"SELECT call_type, count(*) AS n_calls FROM {CALL_VIEW} GROUP BY call_type").persist()
+    raw = spark.sql(f"SELECT call_type, count(*) AS n_calls FROM {CALL_VIEW} GROUP BY call_type")
     n_lines = int(raw.agg(F.sum("n_calls")).collect()[0][0] or 0)
     LOG.info("non-header lines: %d; call table columns: %s", n_lines, ", ".join(columns))
     clean = aggregates.clean_frequency_from_raw(raw)

@@ -284,3 +284,21 @@ def test_feed_monitor_intervals(spark, scratch, small_dir):
            for r in monitor.batch_rows(spark).collect()}
     assert got == expected
     assert monitor.detail_lines(spark).select("batch_start").distinct().count() == len(per)
+
+
+def test_configured_archive_monitor(spark, scratch, small_dir):
+    from callwatch.streaming import configured
+
+    settings = pd.read_parquet(f"{small_dir}/monitor_settings.parquet").set_index("monitor_name").loc["archive_replay"]
+    files = sorted(_sample_archive_files(small_dir, 3) + MADE_UP_FILES, key=lambda f: (f[1], f[0]))
+    renamed = [(str(settings.path).rstrip("/") + "/" + name.split("/", 1)[1], t, lines) for name, t, lines in files]
+    root = os.path.join(scratch, "in")
+    _write_archive(root, renamed)
+    monitor, query = configured.start_monitor(spark, small_dir, "archive_replay", os.path.join(scratch, "out"),
+                                              os.path.join(scratch, "ck"), archive_root=root, files_per_batch=2)
+    jobs.run_to_end(query)
+    assert monitor.keying == "file" and monitor.header == settings.header_line
+    expected = _expected(_model_batches(renamed), by_frequency=bool(settings.sort_by_frequency))
+    assert _collect_monitor(spark, monitor) == expected
+    with pytest.raises(KeyError):
+        configured.start_monitor(spark, small_dir, "no_such_monitor", os.path.join(scratch, "o2"), os.path.join(scratch, "c2"))

@@ -32,11 +32,19 @@ def scan_lines(spark: SparkSession, paths: str | Iterable[str], base_dir: str) -
 
 @dataclass
 class TypeReport:
-    """The batch report: line count, columns and the raw and cleaned type frequencies."""
+    """The batch report: line count, columns and the raw and cleaned type frequencies.
+
+    ``raw`` (one row per raw type) is cached so that the count and the lines come from
+    one scan; ``release`` frees it once the lines are written.
+    """
 
     n_lines: int
     columns: list[str]
     lines: DataFrame
+    raw: DataFrame
+
+    def release(self) -> None:
+        self.raw.unpersist()
 
 
 def type_report(spark: SparkSession, paths: str | Iterable[str], base_dir: str,
@@ -51,14 +59,14 @@ def type_report(spark: SparkSession, paths: str | Iterable[str], base_dir: str,
     kept = ingest.drop_header(scan_lines(spark, paths, base_dir), header)
     parsed = ingest.parse_calls(kept)
     columns = register_call_view(parsed)
-    raw = spark.sql(f"SELECT call_type, count(*) AS n_calls FROM {CALL_VIEW} GROUP BY call_type")
+    raw = spark.sql(f"SELECT call_type, count(*) AS n_calls FROM {CALL_VIEW} GROUP BY call_type").persist()
     n_lines = int(raw.agg(F.sum("n_calls")).collect()[0][0] or 0)
     LOG.info("non-header lines: %d; call table columns: %s", n_lines, ", ".join(columns))
     clean = aggregates.clean_frequency_from_raw(raw)
     lines = reports.frequency_section(raw, "raw", RAW_TITLE).unionByName(
         reports.frequency_section(clean, "cleaned", CLEAN_TITLE)
     )
-    return TypeReport(n_lines=n_lines, columns=columns, lines=lines)
+    return TypeReport(n_lines=n_lines, columns=columns, lines=lines, raw=raw)
 
 
 @dataclass

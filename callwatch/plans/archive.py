@@ -83,10 +83,12 @@ def bad_lines(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def calls_with_clean_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Valid calls with file, line number and the seven fields, the type cleaned."""
     return cleaned_calls(spark, table_dir)
 
 
 def fire_calls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Valid calls whose cleaned type holds the whole word fire."""
     return ingest.filter_fire_calls(cleaned_calls(spark, table_dir))
 
 
@@ -101,26 +103,32 @@ def cleaned_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fire_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Fire calls per cleaned type."""
     return aggregates.type_frequency(fire_calls(spark, table_dir))
 
 
 def cardinality_before_after_cleaning(spark: SparkSession, table_dir: str) -> DataFrame:
+    """``n_raw_types`` (null group of malformed lines included) and ``n_clean_types``."""
     return aggregates.type_cardinality(parsed_lines(spark, table_dir))
 
 
 def ranked_by_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cleaned types with their calls and position, most frequent first, ties by type."""
     return ordering.order_by_frequency(clean_frequency(spark, table_dir))
 
 
 def ranked_by_type(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cleaned types with their calls and position, in code-point order of the type."""
     return ordering.order_by_call_type(clean_frequency(spark, table_dir))
 
 
 def raw_to_clean_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Each raw type among valid calls with its cleaned form and its calls."""
     return aggregates.type_variant_map(valid_lines(spark, table_dir))
 
 
 def spelling_variants(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Cleaned types that differ only in case or white space, by folded form."""
     return quality.type_spelling_variants(clean_frequency(spark, table_dir))
 
 
@@ -133,6 +141,7 @@ def monthly_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def fill_profile(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per call field: valid calls, calls where it is empty, calls where it is blank."""
     return quality.field_fill_profile(valid_lines(spark, table_dir))
 
 
@@ -147,20 +156,24 @@ def printed_coordinates(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def incidents_on_several_calls(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Non-empty incident numbers on two or more valid calls, with calls, types and files."""
     return quality.repeated_incidents(cleaned_calls(spark, table_dir))
 
 
 def repeated_line_texts(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Line texts that occur more than once, with copies and files."""
     return quality.duplicate_lines(kept_lines(spark, table_dir))
 
 
 def per_file_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per file: lines, header lines, valid calls, malformed lines, starts with the header."""
     lines = archive_lines(spark, table_dir).select(*LINE_KEYS, "value")
     parsed = ingest.parse_calls(lines, keep=LINE_KEYS)
     return quality.file_line_summary(parsed, archive_header(spark, table_dir))
 
 
 def header_anomalies(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Files whose first line is not the header or that repeat it later."""
     lines = archive_lines(spark, table_dir).select(*LINE_KEYS, "value")
     return quality.header_anomaly_files(lines, archive_header(spark, table_dir))
 

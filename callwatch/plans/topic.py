@@ -10,6 +10,7 @@ from callwatch.sources.tables import TOPIC_RECORDS, read_table
 
 
 def messages(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Stored topic messages."""
     return read_table(spark, table_dir, TOPIC_RECORDS)
 
 
@@ -19,12 +20,15 @@ def message_texts(spark: SparkSession, table_dir: str) -> DataFrame:
 
 
 def partition_summary(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Per partition: messages, null values, valid and malformed calls, offsets, latest time."""
     return topic_ops.partition_summary(messages(spark, table_dir))
 
 
 def retry_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Messages repeating an earlier message (same key and value) of their partition."""
     return topic_ops.retry_duplicates(messages(spark, table_dir))
 
 
 def undecodable_values(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Messages whose value is not well-formed UTF-8, with its size in bytes."""
     return topic_ops.undecodable_values(messages(spark, table_dir))

@@ -33,3 +33,38 @@ def test_settings_by_name(spark, small_dir):
     assert topic.fire_only and topic.sort_by_frequency and topic.topic
     with pytest.raises(UnknownMonitor):
         monitor_settings(spark, small_dir, "no_such_monitor")
+
+
+def test_archive_reader_keeps_every_line(spark, scratch):
+    import gzip
+    import os
+
+    from callwatch.sources.archive import read_archive_lines
+
+    # Made-up export files: a byte-order mark, a carriage return, a blank line, no final
+    # line feed, an empty file and a plain text file next to the gzip ones.
+    files = {
+        "archive/a/one.csv.gz": ("\ufeffH,x\nl2\r\n\nl4\n", True),
+        "archive/a/two.csv.gz": ("no final line feed", True),
+        "archive/b/empty.csv.gz": ("", True),
+        "archive/b/plain.csv": ("p1\np2\n", False),
+    }
+    for name, (text, zipped) in files.items():
+        path = os.path.join(scratch, name)
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        data = text.encode("utf-8")
+        with (gzip.open(path, "wb") if zipped else open(path, "wb")) as out:
+            out.write(data)
+    got = sorted((r["file_name"], r["line_no"], r["value"])
+                 for r in read_archive_lines(spark, os.path.join(scratch, "archive"), scratch).collect())
+    assert got == [
+        ("archive/a/one.csv.gz", 1, "\ufeffH,x"),
+        ("archive/a/one.csv.gz", 2, "l2\r"),
+        ("archive/a/one.csv.gz", 3, ""),
+        ("archive/a/one.csv.gz", 4, "l4"),
+        ("archive/a/two.csv.gz", 1, "no final line feed"),
+        ("archive/b/plain.csv", 1, "p1"),
+        ("archive/b/plain.csv", 2, "p2"),
+    ]
+    glob_rows = read_archive_lines(spark, os.path.join(scratch, "archive/a/*.csv.gz"), scratch).count()
+    assert glob_rows == 5

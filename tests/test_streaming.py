@@ -34,7 +34,7 @@ MADE_UP_FILES = [
     ("archive/x/b.csv.gz", 2_000, [HEADER]),
     ("archive/x/c.csv.gz", 3_000, [HEADER, "r,Aid- Call,t0,47.53125,-122.30005,,I3", "bad,1,2,3,4,5,6,7,8", "",
                                    "q,Brush Fire,t2,,,,I2", HEADER]),
-    ("archive/x/d.csv.gz", 3_000, ["﻿" + HEADER, "s,Fire-Alarm,t9, x ,abc,,I4"]),
+    ("archive/x/d.csv.gz", 3_000, ["\ufeff" + HEADER, "s,Fire-Alarm,t9, x ,abc,,I4"]),
 ]
 
 

@@ -1,7 +1,6 @@
 """Orderings with explicit positions.
 
-Sorted output is exposed as a ``position`` column, so order survives any sink. The inputs
-here are type aggregates, one row per distinct type, not call rows.
+Sorted output is exposed as a ``position`` column, so order survives any sink.
 """
 
 from __future__ import annotations
@@ -11,16 +10,48 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from callwatch.session import work_root
+
 
 def with_position(df: DataFrame, order: Sequence[Column], partition_by: Sequence[str] = (),
                   name: str = "position") -> DataFrame:
     """Add 1-based consecutive positions in the given order, per partition group if any.
 
-    Without groups the window spans the whole input, so it must be an aggregate whose size
-    is bounded by the number of distinct keys (such as call types), never call rows.
+    ``order`` must be a total order (ties broken), so positions are deterministic. With
+    groups, each group's rows are numbered by one window task. Without groups, rows are
+    range-partitioned in order, numbered within their partition, and shifted by the sizes
+    of the partitions before them, so no task holds the whole input; only one count per
+    partition is broadcast. The range-partitioned rows are checkpointed once (to the
+    session's checkpoint folder), because range bounds come from sampling and two
+    computations of them could place a row in different partitions.
     """
-    window = Window.partitionBy(*partition_by).orderBy(*order) if partition_by else Window.orderBy(*order)
-    return df.withColumn(name, F.row_number().over(window).cast("long"))
+    if partition_by:
+        window = Window.partitionBy(*partition_by).orderBy(*order)
+        return df.withColumn(name, F.row_number().over(window).cast("long"))
+    spark = df.sparkSession
+    work_root(spark)
+    n_parts = max(1, int(spark.conf.get("spark.sql.shuffle.partitions")))
+    ranged = df.repartitionByRange(n_parts, *order).withColumn("_part", F.spark_partition_id()).persist()
+    # Cached first, so writing the checkpoint does not compute the input a second time.
+    tagged = ranged.checkpoint(eager=True)
+    ranged.unpersist()
+    local = tagged.withColumn("_local", F.row_number().over(Window.partitionBy("_part").orderBy(*order)))
+    before = Window.orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = (
+        tagged.groupBy("_part").agg(F.count(F.lit(1)).alias("_size"))
+        .select("_part", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_offset"))
+    )
+    return (
+        local.join(F.broadcast(offsets), "_part")
+        .withColumn(name, (F.col("_offset") + F.col("_local")).cast("long"))
+        .drop("_part", "_local", "_offset")
+    )
+
+
+def with_position_bounded(df: DataFrame, order: Sequence[Column], name: str = "position") -> DataFrame:
+    """Positions by one window over the whole input, for inputs of a known small bound
+    (such as the files of one micro-batch)."""
+    return df.withColumn(name, F.row_number().over(Window.orderBy(*order)).cast("long"))
 
 
 def frequency_order(count_col: str = "n_calls", type_col: str = "call_type") -> list[Column]:

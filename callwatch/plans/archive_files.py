@@ -63,9 +63,7 @@ def type_report(spark: SparkSession, paths: str | Iterable[str], base_dir: str,
     n_lines = int(raw.agg(F.sum("n_calls")).collect()[0][0] or 0)
     LOG.info("non-header lines: %d; call table columns: %s", n_lines, ", ".join(columns))
     clean = aggregates.clean_frequency_from_raw(raw)
-    lines = reports.frequency_section(raw, "raw", RAW_TITLE).unionByName(
-        reports.frequency_section(clean, "cleaned", CLEAN_TITLE)
-    )
+    lines = reports.frequency_report([("raw", RAW_TITLE, raw), ("cleaned", CLEAN_TITLE, clean)])
     return TypeReport(n_lines=n_lines, columns=columns, lines=lines, raw=raw)
 
 

@@ -46,14 +46,24 @@ def source_lines(spark: SparkSession, table_dir: str, settings: MonitorSettings,
     raise ValueError(f"unknown source {settings.source!r} of monitor {settings.monitor_name!r}")
 
 
-def monitor_totals(lines: DataFrame, settings: MonitorSettings) -> DataFrame:
-    """``monitor_name, position, call_type, n_calls`` for one monitor's lines."""
+def _unranked_totals(lines: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """``monitor_name, call_type, n_calls`` plus ``_key``, the monitor's primary order."""
     calls = ingest.prepare_calls(lines, settings.header_line, settings.fire_only)
     totals = aggregates.type_frequency(calls)
-    order = ordering.frequency_order() if settings.sort_by_frequency else ordering.type_order()
-    return ordering.with_position(totals, order).select(
-        F.lit(settings.monitor_name).alias("monitor_name"), "position", "call_type", "n_calls"
-    )
+    key = -F.col("n_calls") if settings.sort_by_frequency else F.lit(0).cast("long")
+    return totals.select(F.lit(settings.monitor_name).alias("monitor_name"), "call_type", "n_calls",
+                         key.cast("long").alias("_key"))
+
+
+def _ranked(totals: DataFrame) -> DataFrame:
+    order = [F.col("_key").asc(), F.col("call_type").asc_nulls_first()]
+    return ordering.with_block_position(totals, "monitor_name", order).select(
+        "monitor_name", "position", "call_type", "n_calls")
+
+
+def monitor_totals(lines: DataFrame, settings: MonitorSettings) -> DataFrame:
+    """``monitor_name, position, call_type, n_calls`` for one monitor's lines."""
+    return _ranked(_unranked_totals(lines, settings))
 
 
 def run_monitor(spark: SparkSession, table_dir: str, name: str, archive_root: str | None = None) -> DataFrame:
@@ -63,12 +73,14 @@ def run_monitor(spark: SparkSession, table_dir: str, name: str, archive_root: st
 
 
 def run_all_monitors(spark: SparkSession, table_dir: str, archive_root: str | None = None) -> DataFrame:
-    """Final totals of every configured monitor, one block of rows per monitor name."""
-    result = None
+    """Final totals of every configured monitor, one block of rows per monitor name,
+    ranked in one pass."""
+    totals = None
     for name in monitor_names(spark, table_dir):
-        totals = run_monitor(spark, table_dir, name, archive_root)
-        result = totals if result is None else result.unionByName(totals)
-    return result
+        settings = monitor_settings(spark, table_dir, name)
+        block = _unranked_totals(source_lines(spark, table_dir, settings, archive_root), settings)
+        totals = block if totals is None else totals.unionByName(block)
+    return _ranked(totals)
 
 
 def configured_totals(spark: SparkSession, table_dir: str) -> DataFrame:

@@ -302,3 +302,27 @@ def test_configured_archive_monitor(spark, scratch, small_dir):
     assert _collect_monitor(spark, monitor) == expected
     with pytest.raises(KeyError):
         configured.start_monitor(spark, small_dir, "no_such_monitor", os.path.join(scratch, "o2"), os.path.join(scratch, "c2"))
+
+
+def test_monitor_state_survives_batches_without_calls(spark, scratch):
+    from datetime import datetime
+
+    # Made-up feed lines: the middle file has no fire call, so its micro-batch adds nothing.
+    rows = [
+        [(datetime(2024, 1, 1, 0, 0, 1), "a,Brush Fire,t,,,,I1"), (datetime(2024, 1, 1, 0, 0, 2), "b,Aid,t,,,,I2")],
+        [(datetime(2024, 1, 1, 0, 1, 1), "c,Aid,t,,,,I3"), (datetime(2024, 1, 1, 0, 1, 2), "bad,1,2,3,4,5,6,7,8")],
+        [(datetime(2024, 1, 1, 0, 2, 1), "d,Brush Fire,t,,,,I4")],
+    ]
+    folder = os.path.join(scratch, "feed")
+    os.makedirs(folder)
+    schema = pa.schema([("recv_time", pa.timestamp("us")), ("value", pa.string())])
+    for i, part in enumerate(rows):
+        frame = pd.DataFrame(part, columns=["recv_time", "value"])
+        path = os.path.join(folder, f"f{i}.parquet")
+        pq.write_table(pa.Table.from_pandas(frame, schema=schema, preserve_index=False), path)
+        os.utime(path, (1000 + i, 1000 + i))
+    monitor = CallMonitor(os.path.join(scratch, "out"), keying="interval", interval_ms=8000, fire_only=True)
+    jobs.run_to_end(monitor.start(stored_feed_stream(spark, folder, files_per_batch=1), os.path.join(scratch, "ck")))
+    got = sorted((str(r["batch_start"]), r["n_calls"], r["total_calls"]) for r in monitor.batch_rows(spark).collect())
+    assert got == [("2024-01-01 00:00:00", 1, 1), ("2024-01-01 00:02:00", 1, 2)]
+    assert {r["call_type"]: r["n_calls"] for r in monitor.final_totals(spark).collect()} == {"Brush Fire": 2}

@@ -299,3 +299,20 @@ def test_variant_map_and_spelling(spark, table_dir):
     expected = {k: (len(v), sum(v)) for k, v in folded.items() if len(v) >= 2}
     got = {r["folded_type"]: (r["n_variants"], r["n_calls"]) for r in archive.spelling_variants(spark, table_dir).collect()}
     assert got == expected
+
+
+def test_coordinate_quality(spark, table_dir):
+    import re
+
+    number = re.compile(r"[+-]?(?:[0-9]+\.?[0-9]*|\.[0-9]+)(?:[eE][+-]?[0-9]+)?")
+    edge = "".join(chr(c) for c in range(0x21))
+    got = {r["source"]: tuple(r)[1:] for r in sources.coordinate_quality(spark, table_dir).collect()}
+    for name, lines in _source_lines(table_dir).items():
+        calls = [f for f in map(brute.split_line, lines) if f is not None]
+        lat = [c[3] for c in calls]
+        lon = [c[4] for c in calls]
+        bad = lambda v: v != "" and not number.fullmatch(v.strip(edge))
+        mismatch = sum(c[3] != "" and c[4] != "" and c[5] != f"({c[3]}, {c[4]})" for c in calls)
+        want = (len(calls), sum(v == "" for v in lat), sum(map(bad, lat)), sum(v == "" for v in lon),
+                sum(map(bad, lon)), mismatch)
+        assert got.get(name, (0, 0, 0, 0, 0, 0)) == want, name

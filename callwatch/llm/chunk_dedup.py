@@ -74,7 +74,7 @@ def repeated_chunks(documents: DataFrame) -> DataFrame:
     """``doc_id, start, end`` of every chunk that an earlier one equals."""
     found = chunks(documents)
     firsts = (found.groupBy("digest").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
-              .where("n > 1").select("digest", "first"))
+              .where("n > 1").select("digest", "first").checkpoint())
     return found.join(firsts, "digest").where(F.struct("doc_id", "start") != F.col("first")).select("doc_id", "start", "end")
 
 

@@ -112,7 +112,10 @@ class SuffixIndexFamily:
 
 
 def _exact_spans(contexts: DataFrame) -> DataFrame:
-    """``key, around, low, high``: part of each context covered by windows that others share."""
+    """``key, around, first, last``: part of each context covered by windows that others share.
+
+    ``contexts`` holds the bytes around anchors, dealt to tasks by ``task, low, high``.
+    """
     reach = LENGTH - ANCHOR
 
     def compare(key: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
@@ -122,7 +125,7 @@ def _exact_spans(contexts: DataFrame) -> DataFrame:
         for k, (text, start) in enumerate(zip(frame["bytes"], reach - left, strict=True)):
             data[k, start:start + len(text)] = np.frombuffer(text, dtype=np.uint8)
         keys = frame["key"].to_numpy().view(np.uint64)
-        low, high = np.full(n, width), np.full(n, -1)
+        first, last = np.full(n, width), np.full(n, -1)
         with np.errstate(over="ignore"):
             up, down = powers(width + 1)
             sums = np.zeros((n, width + 1), dtype=np.uint64)
@@ -135,15 +138,12 @@ def _exact_spans(contexts: DataFrame) -> DataFrame:
                 shared = np.zeros(len(valid), dtype=bool)
                 shared[order[1:][same]] = shared[order[:-1][same]] = True
                 hit = valid[shared]
-                low[hit] = np.minimum(low[hit], start)
-                high[hit] = start + LENGTH
-        out = pd.DataFrame({"key": frame["key"], "around": frame["around"], "low": low - reach, "high": high - reach})
-        return out[high > 0]
+                first[hit] = np.minimum(first[hit], start)
+                last[hit] = start + LENGTH
+        out = pd.DataFrame({"key": frame["key"], "around": frame["around"], "first": first - reach, "last": last - reach})
+        return out[last > 0]
 
-    tasks = F.greatest(F.lit(1), F.ceil(F.lit(contexts.count() / ROWS_PER_TASK))).cast("int")
-    dealt = contexts.withColumn("task", F.pmod(F.xxhash64("key"), tasks).cast("int"))
-    return block_meetings(dealt, "task", "around", 2 * ROWS_PER_TASK).groupBy("task", "low", "high").applyInPandas(
-        compare, "key long, around long, low int, high int")
+    return contexts.groupBy("task", "low", "high").applyInPandas(compare, "key long, around long, first int, last int")
 
 
 def repeated_spans(documents: DataFrame) -> DataFrame:
@@ -151,23 +151,27 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     reach = LENGTH - ANCHOR
     family = SuffixIndexFamily()
     family.add(document_anchors(documents))
-    known = family.repeated().select("key", (F.col("low") != F.col("high")).alias("mixed"))
+    known = family.repeated().select("key", (F.col("low") != F.col("high")).alias("mixed")).checkpoint()
     shared = document_anchors(documents).join(known, "key").checkpoint()
 
     groups = shared.groupBy("key", "around", "mixed").agg(F.count("*").alias("n"), F.min(F.struct("doc_id", "at")).alias("first"))
     groups = groups.checkpoint()
-    wanted = groups.where("mixed").select("key", "around", F.col("first.doc_id").alias("doc_id"), F.col("first.at").alias("at"))
-    per_document = wanted.groupBy("doc_id").agg(F.collect_list(F.struct("key", "around", "at")).alias("wanted"))
+    wanted = groups.where("mixed").select("key", "around", "first.doc_id", "first.at")
+    tasks = max(1, -(-wanted.count() // ROWS_PER_TASK))
+    wanted = block_meetings(wanted.withColumn("task", F.pmod(F.xxhash64("key"), F.lit(tasks)).cast("int")),
+                            "task", "around", 2 * ROWS_PER_TASK)
+    per_document = wanted.groupBy("doc_id").agg(
+        F.collect_list(F.struct("key", "around", "at", "task", "low", "high")).alias("wanted"))
     texts = documents.select("doc_id", F.col("text").cast("binary").alias("text"))
     left = F.least(F.col("w.at"), F.lit(reach))
-    contexts = (texts.join(per_document, "doc_id").select("text", F.explode("wanted").alias("w"))
-                .select("w.key", "w.around", left.alias("left"),
-                        F.substring("text", F.col("w.at") - left + 1, left + LENGTH).alias("bytes")).checkpoint())
-    exact = _exact_spans(contexts).groupBy("key", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
-    again = groups.where("n > 1").select("key", "around", F.lit(-reach).alias("low"), F.lit(LENGTH).alias("high"))
-    covered = again.unionByName(exact).groupBy("key", "around").agg(F.min("low").alias("low"), F.max("high").alias("high"))
+    contexts = texts.join(per_document, "doc_id").select("text", F.explode("wanted").alias("w")).select(
+        "w.key", "w.around", "w.task", "w.low", "w.high", left.alias("left"),
+        F.substring("text", F.col("w.at") - left + 1, left + LENGTH).alias("bytes"))
+    again = groups.where("n > 1").select("key", "around", F.lit(-reach).alias("first"), F.lit(LENGTH).alias("last"))
+    covered = again.unionByName(_exact_spans(contexts)).groupBy("key", "around").agg(
+        F.min("first").alias("first"), F.max("last").alias("last"))
     return shared.join(covered, ["key", "around"]).select(
-        "doc_id", F.greatest(F.col("at") + F.col("low"), F.lit(0)).alias("start"), (F.col("at") + F.col("high")).alias("end"))
+        "doc_id", F.greatest(F.col("at") + F.col("first"), F.lit(0)).alias("start"), (F.col("at") + F.col("last")).alias("end"))
 
 
 def without_repeated_strings(documents: DataFrame) -> DataFrame:

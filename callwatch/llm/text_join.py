@@ -172,7 +172,7 @@ def near_duplicate_texts(documents: DataFrame, percent: int = PERCENT) -> DataFr
     owners = sets.groupBy("set_id").agg(F.min("doc_id").alias("rep"))
     reps = sets.join(owners, "set_id").where(F.col("doc_id") == F.col("rep"))
     keyed = reps.select("rep", F.explode("keys").alias("key")).distinct()
-    sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1")
+    sizes = keyed.groupBy("key").agg(F.count("*").alias("n"), F.min("rep").alias("first")).where("n > 1").checkpoint()
     members = keyed.join(sizes, "key").checkpoint()
 
     stars = members.where("rep <> first").select(F.col("first").alias("a"), F.col("rep").alias("b"))

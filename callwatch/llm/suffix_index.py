@@ -170,7 +170,7 @@ def repeated_spans(documents: DataFrame) -> DataFrame:
     again = groups.where("n > 1").select("key", "around", F.lit(-reach).alias("first"), F.lit(LENGTH).alias("last"))
     covered = again.unionByName(_exact_spans(contexts)).groupBy("key", "around").agg(
         F.min("first").alias("first"), F.max("last").alias("last"))
-    return shared.join(covered, ["key", "around"]).select(
+    return shared.join(covered.checkpoint(), ["key", "around"]).select(
         "doc_id", F.greatest(F.col("at") + F.col("first"), F.lit(0)).alias("start"), (F.col("at") + F.col("last")).alias("end"))
 
 

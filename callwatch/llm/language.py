@@ -102,7 +102,7 @@ def train(shares: np.ndarray, labels: np.ndarray, languages: tuple[str, ...], di
 
 
 def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray,
-              precision: float = 0.995) -> LanguageModel:
+              precision: float = 0.95) -> LanguageModel:
     """Fit the temperature by log loss, then the lowest score that keeps ``precision``.
 
     A score below one and a half times chance is no evidence for any language, as with scripts
@@ -127,7 +127,7 @@ def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray,
     return LanguageModel(model.languages, model.logits, model.bias, temperature, max(1.5 / len(model.languages), float(threshold)))
 
 
-def fit_language_model(labelled: DataFrame, per_language: int = 1000) -> LanguageModel | None:
+def fit_language_model(labelled: DataFrame, per_language: int = 500) -> LanguageModel | None:
     """Train on about ``per_language`` documents of each language in ``doc_id, text, lang``.
 
     The sample is drawn by a hash of the document id, so reruns agree; whole texts are

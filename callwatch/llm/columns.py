@@ -7,11 +7,19 @@ import string
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callwatch.session import work_root
+
 SPACE_SEPARATED = r"[^\x20\x09-\x0D]+"
 
 
+def stored_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:
+    """One stored table, in a session that has a folder for checkpoints."""
+    work_root(spark)
+    return spark.read.parquet(f"{table_dir.rstrip('/')}/{name}.parquet")
+
+
 def read_documents(spark: SparkSession, table_dir: str) -> DataFrame:
-    return spark.read.parquet(f"{table_dir}/documents.parquet")
+    return stored_table(spark, table_dir, "documents")
 
 
 def lower_ascii(text: Column) -> Column:

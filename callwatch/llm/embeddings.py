@@ -16,6 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from callwatch.llm.columns import stored_table
 from callwatch.llm.components import block_meetings, connected_components, join_labels
 
 BLOCK = 2048
@@ -139,4 +140,4 @@ def near_duplicate_vectors(vectors: DataFrame, threshold: float = 0.9) -> DataFr
 
 def embedding_groups(spark: SparkSession, table_dir: str) -> DataFrame:
     """Near-duplicate groups of all embeddings."""
-    return near_duplicate_vectors(spark.read.parquet(f"{table_dir}/embeddings.parquet"))
+    return near_duplicate_vectors(stored_table(spark, table_dir, "embeddings"))

@@ -17,7 +17,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from callwatch.llm.columns import lower_ascii
+from callwatch.llm.columns import lower_ascii, stored_table
 
 ABSOLUTE_LINK = r"""(?i)\bhref\s*=\s*["']?\s*(?:https?:)?//([^/?#"'\s>]+)"""
 
@@ -130,4 +130,4 @@ def filter_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, thresho
 
 def page_verdicts(spark: SparkSession, table_dir: str) -> DataFrame:
     """Whether to keep each page, by rule or by the standing of its host."""
-    return filter_urls(spark.read.parquet(f"{table_dir}/pages.parquet"))
+    return filter_urls(stored_table(spark, table_dir, "pages"))

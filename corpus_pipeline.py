@@ -17,6 +17,7 @@ from callwatch.llm.language import identify
 from callwatch.llm.mixing import label_weights, mix
 from callwatch.llm.secret_scan import add_secret_spans, redacted
 from callwatch.llm.text_join import near_duplicate_texts
+from callwatch.session import work_root
 
 
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -63,9 +64,7 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to the documents table."""
-    folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
-    if not folder:
-        raise ValueError("set spark.checkpoint.dir to a folder that all executors share")
+    folder = work_root(spark)
     docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
     for k, (_, stage) in enumerate(STAGES):
         path = f"{folder}/corpus-{uuid4().hex}/stage-{k}"

@@ -23,12 +23,13 @@ def _as_list(paths: str | Iterable[str]) -> list[str]:
 def relative_name(file_path: Column, base_dir: str) -> Column:
     """File path relative to ``base_dir`` (the full path for files outside it).
 
-    Local folders may be given without a scheme; Spark reports their files as URIs.
+    Local folders may be given without a scheme; Spark reports files as URIs, with spaces and
+    other special characters percent-encoded, and these are decoded.
     """
     base = base_dir.rstrip("/") + "/"
-    path = file_path
+    path = F.url_decode(F.replace(file_path, F.lit("+"), F.lit("%2B")))
     if "://" not in base and not base.startswith("file:"):
-        path = F.regexp_replace(file_path, r"\Afile:(?://)?", "")
+        path = F.regexp_replace(path, r"\Afile:(?://)?", "")
     return F.when(path.startswith(F.lit(base)), F.substring(path, len(base) + 1, 1 << 30)).otherwise(path)
 
 

@@ -68,3 +68,31 @@ def test_archive_reader_keeps_every_line(spark, scratch):
     ]
     glob_rows = read_archive_lines(spark, os.path.join(scratch, "archive/a/*.csv.gz"), scratch).count()
     assert glob_rows == 5
+
+
+def test_file_names_keep_special_characters(spark, scratch):
+    from pathlib import Path
+
+    from callwatch.sources.archive import read_archive_lines
+
+    names = {"a b.csv", "half 50%.csv", "x+y.csv", "été.csv", "sub dir/c%20d.csv"}
+    for name in names:
+        path = Path(scratch, name)
+        path.parent.mkdir(exist_ok=True)
+        path.write_text("line\n", encoding="utf-8")
+    assert {r.file_name for r in read_archive_lines(spark, scratch, scratch).collect()} == names
+
+
+def test_types_are_ranked_in_a_plain_session(small_dir):
+    """A fresh process without Spark settings ranks types, as the README shows."""
+    import os
+    import subprocess
+    import sys
+    from pathlib import Path
+
+    code = ("import sys\nfrom callwatch.session import build_session\nfrom callwatch.plans import archive\n"
+            "print(archive.ranked_by_frequency(build_session(master='local[2]'), sys.argv[1]).count())")
+    env = {k: v for k, v in os.environ.items() if not k.startswith("SPARK_")}
+    env["PYTHONPATH"] = os.pathsep.join([str(Path(__file__).resolve().parent.parent), env.get("PYTHONPATH", "")])
+    done = subprocess.run([sys.executable, "-c", code, small_dir], env=env, capture_output=True, text=True, timeout=300)
+    assert done.returncode == 0 and int(done.stdout) > 10, done.stderr[-2000:]

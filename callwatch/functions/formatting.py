@@ -43,6 +43,12 @@ def format_coordinate(text: Column) -> Column:
     )
 
 
+def coordinate_number(text: Column) -> Column:
+    """A coordinate as a 64-bit number; null when it is empty or not a decimal number."""
+    trimmed = trim_edges(text)
+    return F.when(trimmed.rlike(DECIMAL_NUMBER), trimmed.try_cast("double"))
+
+
 def frequency_line(call_type: Column, n_calls: Column) -> Column:
     """``(TYPE, N)``; a null type prints as null."""
     return F.format_string(FREQUENCY_LINE, call_type, n_calls)

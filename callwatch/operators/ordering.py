@@ -78,13 +78,13 @@ def with_block_position(df: DataFrame, block: str, order: Sequence[Column], name
     """Positions from 1 within each ``block`` value, from one global numbering.
 
     Rows are numbered once over (block, order); a row's position is its number minus the
-    first number of its block. Blocks are few (monitors, report sections), so their first
-    numbers are broadcast. One global pass replaces one ranking per block.
+    first number of its block. One global pass replaces one ranking per block, so no task
+    numbers a whole block.
     """
     numbered = with_position(df, [F.col(block).asc_nulls_first(), *order], name="_global")
     firsts = numbered.groupBy(block).agg(F.min("_global").alias("_first"))
     return (
-        numbered.join(F.broadcast(firsts), block)
+        numbered.join(firsts, block)
         .withColumn(name, (F.col("_global") - F.col("_first") + 1).cast("long"))
         .drop("_global", "_first")
     )

@@ -13,10 +13,20 @@ from callwatch.functions.parsing import CALL_FIELDS
 from callwatch.functions.text import fold_type, is_blank
 
 
+def with_repeated(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs two or more times."""
+    repeated = rows.groupBy(key).agg(F.count(F.lit(1)).alias("_n")).where(F.col("_n") >= 2).select(key)
+    return rows.join(repeated, key, "left_semi")
+
+
 def duplicate_lines(lines: DataFrame) -> DataFrame:
-    """``value, n_copies, n_files`` for every line text that occurs two or more times."""
+    """``value, n_copies, n_files`` for every line text that occurs two or more times.
+
+    Lines are counted by hash first, so only texts whose hash repeats are grouped in full.
+    """
+    hashed = lines.select("value", "file_name", F.xxhash64("value").alias("_hash"))
     return (
-        lines.groupBy("value")
+        with_repeated(hashed, "_hash").groupBy("value")
         .agg(F.count(F.lit(1)).alias("n_copies"), F.count_distinct("file_name").alias("n_files"))
         .where(F.col("n_copies") >= 2)
     )
@@ -52,16 +62,19 @@ def header_anomaly_files(lines: DataFrame, header: str | None) -> DataFrame:
 
 
 def repeated_incidents(cleaned: DataFrame) -> DataFrame:
-    """Incident numbers on two or more valid calls, with their calls, types and files."""
+    """Incident numbers on two or more valid calls, with their calls, types and files.
+
+    The two distinct counts copy every row, so they run over repeated incidents only.
+    """
+    known = cleaned.where(F.col("incident_id") != "").select("incident_id", "call_type", "file_name")
     return (
-        cleaned.where(F.col("incident_id") != "")
+        with_repeated(known, "incident_id")
         .groupBy("incident_id")
         .agg(
             F.count(F.lit(1)).alias("n_calls"),
             F.count_distinct("call_type").alias("n_types"),
             F.count_distinct("file_name").alias("n_files"),
         )
-        .where(F.col("n_calls") >= 2)
     )
 
 

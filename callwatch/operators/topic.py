@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from callwatch.functions.text import is_valid_utf8
 from callwatch.operators.ingest import message_values, parse_calls
+from callwatch.operators.quality import with_repeated
 
 
 def partition_summary(messages: DataFrame) -> DataFrame:
@@ -30,11 +31,14 @@ def partition_summary(messages: DataFrame) -> DataFrame:
 def retry_duplicates(messages: DataFrame) -> DataFrame:
     """Messages repeating an earlier message of their partition (same key and value bytes).
 
-    The first offset of each set is found by aggregation, which combines map-side, and
+    Messages are counted by hash first, so only repeated ones are compared in full. The first
+    offset of each set is found by aggregation, which combines map-side, and
     only sets with two or more messages are joined back; AQE splits a hot set's join
     partition, so a message repeated a million times is not one task's work.
     """
-    keyed = messages.select("partition", "offset", "key", "value")
+    hashed = messages.select("partition", "offset", "key", "value",
+                             F.xxhash64("partition", "key", "value").alias("_hash"))
+    keyed = with_repeated(hashed, "_hash").drop("_hash")
     firsts = (
         keyed.groupBy("partition", "key", "value")
         .agg(F.min("offset").alias("first_offset"), F.count(F.lit(1)).alias("_n"))

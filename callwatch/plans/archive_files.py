@@ -79,18 +79,16 @@ def ingest_archive(spark: SparkSession, paths: str | Iterable[str], base_dir: st
                    header: str | None, output_dir: str) -> IngestResult:
     """Write the call table and the quarantine of malformed lines under ``output_dir``.
 
-    Both tables are replaced on every run, so running again on the same folder gives the
-    same tables. Fields are kept raw (types not cleaned).
+    One pass writes both as the two partitions of ``<output_dir>/lines``. They are replaced on
+    every run, so running again on the same folder gives the same tables. Fields are kept raw
+    (types not cleaned).
     """
     parsed = ingest.parse_calls(ingest.drop_header(scan_lines(spark, paths, base_dir), header), keep=("file_name",))
-    parsed = parsed.persist()
-    calls_dir, quarantine_dir = f"{output_dir}/calls", f"{output_dir}/quarantine"
-    try:
-        ingest.valid_calls(parsed).write.mode("overwrite").parquet(calls_dir)
-        ingest.rejected_lines(parsed, keep=("file_name",)).write.mode("overwrite").parquet(quarantine_dir)
-    finally:
-        parsed.unpersist()
-    calls, quarantine = spark.read.parquet(calls_dir), spark.read.parquet(quarantine_dir)
+    # A valid call is stored as its fields, a malformed line as its text.
+    rows = parsed.withColumn("raw_line", F.when(F.col("is_malformed"), F.col("raw_line")))
+    rows.write.mode("overwrite").partitionBy("is_malformed").parquet(f"{output_dir}/lines")
+    stored = spark.read.schema(rows.schema).parquet(f"{output_dir}/lines")
+    calls, quarantine = ingest.valid_calls(stored), ingest.rejected_lines(stored, keep=("file_name",))
     n_calls, n_rejected = calls.count(), quarantine.count()
     LOG.info("ingested %d calls, quarantined %d malformed lines", n_calls, n_rejected)
     return IngestResult(calls, quarantine, n_calls, n_rejected)

@@ -14,7 +14,7 @@ from callwatch.functions.times import call_time, time_shape
 from callwatch.plans.archive import valid_lines
 from callwatch.plans.sources import source_calls
 
-# A file counts as uploaded late when its newest call is older than this at upload.
+# A file counts as uploaded late when its median call is older than this at upload.
 LATE_AFTER_HOURS = 24
 
 
@@ -55,5 +55,3 @@ def time_formats(spark: SparkSession, table_dir: str) -> DataFrame:
         F.count(F.lit(1)).alias("n_calls"),
         F.count(call_time(F.col("date_time"))).alias("n_valid_times"),
     )
-
-

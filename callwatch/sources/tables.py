@@ -2,7 +2,8 @@
 
 A table folder holds one Parquet table per name: ``call_lines`` (lines of archived export
 files), ``feed_lines`` (lines received from the live feed), ``topic_records`` (messages of
-the call topic) and ``monitor_settings`` (one row per configured monitor).
+the call topic), ``monitor_settings`` (one row per configured monitor) and ``service_areas``
+(one rectangle per dispatch area).
 """
 
 from __future__ import annotations
@@ -16,6 +17,7 @@ CALL_LINES = "call_lines"
 FEED_LINES = "feed_lines"
 TOPIC_RECORDS = "topic_records"
 MONITOR_SETTINGS = "monitor_settings"
+SERVICE_AREAS = "service_areas"
 
 
 def read_table(spark: SparkSession, table_dir: str, name: str) -> DataFrame:

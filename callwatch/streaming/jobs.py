@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
-from callwatch.operators import aggregates, ingest, sketches
+from callwatch.functions.formatting import coordinate_number
+from callwatch.functions.times import hour_start
+from callwatch.operators import aggregates, areas, ingest, sketches
 from callwatch.streaming import state
-from callwatch.streaming.monitor import PROGRESS_SCHEMA, batches_done, rank_files
+from callwatch.streaming.monitor import progress_before, rank_files, write_progress
 
 AVAILABLE_NOW = {"availableNow": True}
 
@@ -61,13 +63,12 @@ class ReplayLines:
 
     def process_batch(self, lines: DataFrame, epoch: int) -> None:
         spark = lines.sparkSession
-        first = batches_done(spark, self.progress_dir, epoch)
+        first, _ = progress_before(spark, self.progress_dir, epoch)
         keyed, n_files, ranked = rank_files(lines, first)
         kept = ingest.drop_header(keyed, self.header).select("batch_id", "file_name", "value")
         state.write_version(kept, self.lines_dir, epoch, part="epoch")
         ranked.unpersist()
-        done = spark.createDataFrame([(first + n_files,)], PROGRESS_SCHEMA)
-        state.write_version(done, self.progress_dir, epoch, part="epoch")
+        write_progress(spark, self.progress_dir, epoch, first + n_files, -1)
 
     def start(self, stream: DataFrame, checkpoint_dir: str, trigger: dict | None = None) -> StreamingQuery:
         return _start(stream, self.process_batch, checkpoint_dir, trigger)
@@ -148,6 +149,43 @@ def start_running_totals(messages: DataFrame, output_dir: str, checkpoint_dir: s
     )
 
 
+@dataclass
+class AreaHours:
+    """Calls per hour and service area, kept right as late messages arrive.
+
+    A message counts in the hour of its own timestamp. The state store keeps one counter per
+    hour and area; every batch writes the counters it changed, and the largest one is current.
+    """
+
+    output_dir: str
+
+    def start(self, messages: DataFrame, service_areas: DataFrame, checkpoint_dir: str,
+              trigger: dict | None = None) -> StreamingQuery:
+        values = ingest.message_values(messages, keep=("timestamp",))
+        calls = ingest.parse_valid_calls(values, keep=("timestamp",), value_col="value_text").select(
+            hour_start(F.col("timestamp")).alias("hour_start"),
+            coordinate_number(F.col("latitude")).alias("lat"),
+            coordinate_number(F.col("longitude")).alias("lon"),
+        )
+        loads = areas.with_area(calls, service_areas).groupBy("hour_start", "area_id").agg(
+            F.count(F.lit(1)).alias("n_calls"))
+
+        def write(changed: DataFrame, batch_id: int) -> None:
+            state.write_version(changed, self.output_dir, batch_id)
+
+        return (
+            loads.writeStream.outputMode("update").foreachBatch(write)
+            .option("checkpointLocation", checkpoint_dir)
+            .trigger(**(trigger or AVAILABLE_NOW))
+            .start()
+        )
+
+    def read(self, spark: SparkSession) -> DataFrame:
+        """``hour_start, area_id, n_calls``; ``area_id`` is null for calls in no area."""
+        changes = state.read_parts(spark, self.output_dir)
+        return changes.groupBy("hour_start", "area_id").agg(F.max("n_calls").alias("n_calls"))
+
+
 @dataclass
 class MergedTotals:
     """Keeps a type-totals table by merging every batch's counts into it.

@@ -40,11 +40,13 @@ def write_version(df: DataFrame, folder: str, batch_id: int, part: str = DEFAULT
 
 def read_version(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType,
                  part: str = DEFAULT_PART) -> DataFrame:
-    """Version ``batch_id``, or an empty table before the first batch."""
-    path = batch_path(folder, batch_id, part)
-    if batch_id < 0 or not path_exists(spark, path + "/_SUCCESS"):
+    """Version ``batch_id``, or an empty table before the first batch.
+
+    A missing version raises: continuing without it would restart the state at zero.
+    """
+    if batch_id < 0:
         return spark.createDataFrame([], schema)
-    return spark.read.schema(schema).parquet(path)
+    return spark.read.schema(schema).parquet(batch_path(folder, batch_id, part))
 
 
 def read_all(spark: SparkSession, folder: str, schema: T.StructType, part: str = DEFAULT_PART) -> DataFrame:
@@ -74,23 +76,6 @@ def latest_batch_id(spark: SparkSession, folder: str, part: str = DEFAULT_PART)
     return max(ids) if ids else None
 
 
-def latest_before(spark: SparkSession, folder: str, batch_id: int, part: str = DEFAULT_PART) -> int | None:
-    """Highest complete version below ``batch_id`` (micro-batches that had nothing to add
-    write no version, so the state they leave is the one before them)."""
-    if not path_exists(spark, folder):
-        return None
-    fs, hadoop_path = _fs(spark, folder)
-    jvm = spark.sparkContext._jvm
-    ids = []
-    for status in fs.listStatus(hadoop_path):
-        name = status.getPath().getName()
-        if name.startswith(part + "=") and fs.exists(jvm.org.apache.hadoop.fs.Path(status.getPath(), "_SUCCESS")):
-            version = int(name.split("=", 1)[1])
-            if version < batch_id:
-                ids.append(version)
-    return max(ids) if ids else None
-
-
 def read_latest(spark: SparkSession, folder: str, schema: T.StructType, part: str = DEFAULT_PART) -> DataFrame:
     """The version of the highest batch id (empty when nothing was written)."""
     last = latest_batch_id(spark, folder, part)

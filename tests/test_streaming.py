@@ -11,6 +11,7 @@ from __future__ import annotations
 import gzip
 import os
 from collections import Counter, defaultdict
+from datetime import datetime
 
 import brute
 import pandas as pd
@@ -325,3 +326,27 @@ def test_monitor_state_survives_batches_without_calls(spark, scratch):
     got = sorted((str(r["batch_start"]), r["n_calls"], r["total_calls"]) for r in monitor.batch_rows(spark).collect())
     assert got == [("2024-01-01 00:00:00", 1, 1), ("2024-01-01 00:02:00", 1, 2)]
     assert {r["call_type"]: r["n_calls"] for r in monitor.final_totals(spark).collect()} == {"Brush Fire": 2}
+
+
+def test_interval_cut_by_a_micro_batch_is_reported_once(spark, scratch):
+    # Made-up calls: the two micro-batches share the interval from 00:00:00 to 00:00:08.
+    def lines(*rows):
+        return spark.createDataFrame(
+            [(datetime(2024, 1, 1, 0, 0, s), f"x,{kind},2024,1,2,,{s}") for s, kind in rows],
+            "recv_time timestamp_ntz, value string")
+
+    monitor = CallMonitor(os.path.join(scratch, "out"), keying="interval", interval_ms=8000)
+    monitor.process_batch(lines((1, "Fire")), 0)
+    monitor.process_batch(lines((5, "Fire"), (9, "Aid")), 1)
+    start, later = datetime(2024, 1, 1), datetime(2024, 1, 1, 0, 0, 8)
+    assert {tuple(r) for r in monitor.batch_rows(spark).collect()} == {(start, "Fire", 2, 2), (later, "Aid", 1, 1)}
+    detail = [(r["batch_start"], r["position"]) for r in monitor.detail_lines(spark).collect()]
+    assert sorted(detail) == [(start, 1), (start, 2), (start, 3), (later, 1), (later, 2)]
+    totals = [(r["batch_start"], r["position"]) for r in monitor.totals_lines(spark).collect()]
+    assert sorted(totals) == [(start, 1), (later, 1), (later, 2)]
+
+
+def test_missing_state_stops_the_stream(spark, scratch):
+    monitor = CallMonitor(os.path.join(scratch, "out"))
+    with pytest.raises(Exception, match="PATH_NOT_FOUND"):
+        monitor.process_batch(spark.createDataFrame([("x,Fire",)], "value string"), 3)

@@ -65,20 +65,22 @@ def read_archive_lines(spark: SparkSession, paths: str | Iterable[str], base_dir
     return file_lines(files, base_dir)
 
 
-def archive_stream(spark: SparkSession, folder: str, base_dir: str,
-                   files_per_batch: int = 1) -> DataFrame:
-    """The archive folder as a stream of lines, files in modification-time order.
+def archive_stream(spark: SparkSession, folder: str, base_dir: str, files_per_batch: int = 1,
+                   file_pattern: str = "*.gz", max_depth: int = 8) -> DataFrame:
+    """The archive folder as a stream of lines, files ordered by modification time, then path.
 
     ``files_per_batch`` files are taken per micro-batch. Files added later are picked up
     by the next run on the same checkpoint. The age limit is lifted so that files
-    uploaded long after their calls are still read.
+    uploaded long after their calls are still read. Spark orders files by time alone and
+    leaves equal times as it lists them; matches of a glob are listed by path, so the files
+    are named by ``file_pattern`` at up to ``max_depth`` folders below ``folder``.
     """
+    levels = ",".join("*/" * depth + file_pattern for depth in range(max_depth + 1))
     files = (
         spark.readStream.format("text")
         .option("wholetext", "true")
-        .option("recursiveFileLookup", "true")
         .option("maxFilesPerTrigger", files_per_batch)
         .option("maxFileAge", "36500d")
-        .load(folder.rstrip("/") + "/")
+        .load(f"{folder.rstrip('/')}/{{{levels}}}")
     )
     return file_lines(files, base_dir)

@@ -151,6 +151,30 @@ def test_monitor_restart_and_batching_do_not_change_results(spark, scratch, smal
     assert _collect_monitor(spark, restarted) == expected
 
 
+def test_files_of_equal_time_keep_path_order_over_a_restart(spark, scratch):
+    """One file per micro-batch; the run fails before the third and goes on afterwards."""
+    root, ckpt = os.path.join(scratch, "in"), os.path.join(scratch, "ckpt")
+    os.makedirs(f"{root}/archive")
+    names = ["archive/z.csv.gz", "archive/b/2.csv.gz", "archive/a/9.csv.gz", "archive/c/d/0.csv.gz", "archive/b/1 +%25é.csv.gz"]
+    replay = jobs.ReplayLines(os.path.join(scratch, "lines"), HEADER)
+
+    def failing(lines, epoch):
+        if epoch == 2:
+            raise RuntimeError("stopped for the test")
+        replay.process_batch(lines, epoch)
+
+    def stream():
+        return archive_stream(spark, f"{root}/archive", root)
+
+    jobs.run_to_end(replay.start(stream(), ckpt))  # an empty folder is no error
+    _write_archive(root, [(name, 5_000, [HEADER, name]) for name in names])
+    with pytest.raises(Exception, match="stopped for the test"):
+        jobs.run_to_end(jobs._start(stream(), failing, ckpt, None))
+    jobs.run_to_end(replay.start(stream(), ckpt))
+    got = {(r["batch_id"], r["file_name"], r["value"]) for r in replay.read(spark).collect()}
+    assert got == {(k, name, name) for k, name in enumerate(sorted(names))}
+
+
 def test_monitor_fire_filter(spark, scratch):
     root = os.path.join(scratch, "in")
     _write_archive(root, MADE_UP_FILES)

@@ -183,7 +183,8 @@ def near_duplicate_texts(documents: DataFrame, percent: int = PERCENT) -> DataFr
     groups = connected_components(links)
     families = _unsettled(members.where(F.col("n") > SMALL_GROUP), groups)
     more = _family_links(families, documents, percent)
-    groups = connected_components(links.unionByName(more))
+    found_so_far = groups.select(F.col("node").alias("a"), F.col("component").alias("b"))
+    groups = connected_components(found_so_far.unionByName(more))
 
     classes = owners.join(groups, owners["rep"] == groups["node"], "left").select(
         F.col("set_id").alias("_set"), F.coalesce("component", "rep").alias("component"))

@@ -26,8 +26,8 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group of near duplicates."""
-    copies = near_duplicate_texts(docs).where("component_id <> doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
+    copies = near_duplicate_texts(docs, percent=80, words=5).where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 

@@ -1,8 +1,9 @@
 """Near duplicates among embeddings: spherical k-means cells and blocked cosine products.
 
 Directions of a bounded sample give the cell centres. Each vector lives in its nearest cell
-and visits those near enough to hold a partner, so close pairs across a border are found.
-Inside a cell, blocks of vectors are multiplied with each other; only counts and a spanning
+and visits every other that can hold a partner: bounds on angles leave out only cells that
+cannot, so no close pair is lost, however the vectors are spread. Residents of a cell are
+multiplied with each other and with its visitors, block by block; only counts and a spanning
 set of links leave a product, never all pairs. One vector of each linked group is kept.
 """
 
@@ -17,14 +18,19 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwatch.llm.columns import stored_table
-from callwatch.llm.components import block_meetings, connected_components, join_labels
+from callwatch.llm.components import connected_components, join_labels
 
-BLOCK = 2048
+BLOCK = 4096
+#: Where the bounds leave out no cell, smaller cells would only copy vectors more often.
+VECTORS_PER_CELL = 4096
+#: Room for rounding in the bounds.
+SLACK = 1e-7
 SAMPLE_PER_CELL = 40
 MAX_SAMPLE = 200_000
 
 
 def unit_vectors(vectors: np.ndarray) -> np.ndarray:
+    vectors = vectors.astype(np.float64)
     scaled = vectors / np.abs(vectors).max(axis=1, keepdims=True)
     return scaled / np.linalg.norm(scaled, axis=1, keepdims=True)
 
@@ -44,7 +50,8 @@ def spherical_centres(sample: np.ndarray, cells: int, rounds: int = 8, seed: int
 
 def usable(vectors: DataFrame) -> DataFrame:
     """``vec_id, v`` of the vectors that have a direction."""
-    v = F.col("embedding").cast("array<double>")
+    single = dict(vectors.dtypes)["embedding"] == "array<float>"
+    v = F.col("embedding") if single else F.col("embedding").cast("array<double>")
     finite = F.forall(v, lambda x: x.isNotNull() & ~F.isnan(x) & (F.abs(x) < float("inf")))
     nonzero = F.exists(v, lambda x: x != 0)
     return vectors.select("vec_id", v.alias("v")).where(F.col("vec_id").isNotNull() & finite & nonzero)
@@ -68,46 +75,76 @@ def similar_links(vectors: DataFrame, threshold: float = 0.9) -> DataFrame:
     return links
 
 
+def _meetings(placed: DataFrame) -> DataFrame:
+    """Deal ``cell, visitor, vec_id, v`` to tasks so that residents meet all, and visitors no visitor.
+
+    Adds ``block, low, high``: a task takes one ``cell, low, high`` and compares its two blocks.
+    Blocks of residents come first.
+    """
+    blocks = placed.groupBy("cell").agg(*[F.ceil(F.count_if(who) / BLOCK).cast("int").alias(name) for name, who in (
+        ("own", ~F.col("visitor")), ("guests", F.col("visitor")))])
+    draw = F.xxhash64("vec_id")
+    block = F.when(F.col("visitor"), F.col("own") + F.pmod(draw, F.greatest("guests", F.lit(1)))).otherwise(
+        F.pmod(draw, F.col("own"))).cast("int")
+    last = F.when(F.col("visitor"), F.col("own")).otherwise(F.col("own") + F.col("guests")) - 1
+    others = F.transform(F.sequence(F.lit(0), last), lambda other: F.struct(
+        F.least("block", other).alias("low"), F.greatest("block", other).alias("high")))
+    return (placed.join(F.broadcast(blocks), "cell").withColumn("block", block).withColumn("_m", F.explode(others))
+            .select("cell", "vec_id", "v", "block", "_m.low", "_m.high"))
+
+
 def _links_of_length(rows: DataFrame, dimensions: int, n: int, threshold: float) -> DataFrame:
-    cells = max(1, round(math.sqrt(n)))
+    cells = max(1, round(min(math.sqrt(n), n / VECTORS_PER_CELL)))
     wanted = min(MAX_SAMPLE, SAMPLE_PER_CELL * cells)
     draw = F.pmod(F.xxhash64(F.lit("cells"), "vec_id"), F.lit(1_000_003)) / F.lit(1_000_003.0)
     sample = rows.where(draw <= wanted / n).orderBy("vec_id").limit(2 * wanted).toPandas()
     centres = spherical_centres(unit_vectors(np.stack(sample["v"])), cells) if len(sample) else np.eye(1, dimensions)
-    # A pair at the threshold differs by this length; its share along one direction has a
-    # standard deviation of length / sqrt(dimensions), and three of them miss few pairs.
-    margin = 3 * math.sqrt(max(0.0, 2 - 2 * threshold) / dimensions)
 
-    def assign(frames):
+    def settle(frames):
+        for frame in frames:
+            if len(frame):
+                near = unit_vectors(np.stack(frame["v"])) @ centres.T
+                yield frame.assign(home=near.argmax(axis=1), near=near.max(axis=1))
+
+    v_type = dict(rows.dtypes)["v"]
+    settled = rows.mapInPandas(settle, f"vec_id long, v {v_type}, home int, near double").checkpoint()
+    # Angle from each centre to its farthest resident; nobody visits an empty cell.
+    radius = np.full(len(centres), -np.inf)
+    for cell in settled.groupBy("home").agg(F.min("near").alias("near")).collect():
+        radius[cell["home"]] = math.acos(min(1.0, max(-1.0, cell["near"])))
+    # Partners are at most this angle apart. One of them can be on the other side of the border
+    # between two cells only if the border, a plane through the origin, is within that angle.
+    widest = math.acos(min(1.0, max(-1.0, threshold)))
+    margin = math.sin(min(widest, math.pi / 2))
+
+    def visit(frames):
         for frame in frames:
             if not len(frame):
                 continue
-            unit = unit_vectors(np.stack(frame["v"]))
-            near = unit @ centres.T
-            home = near.argmax(axis=1)
-            gap = near[np.arange(len(unit)), home][:, None] - near
-            apart = np.sqrt(np.maximum(0, 2 - 2 * centres[home] @ centres.T))
+            home = frame["home"].to_numpy()
+            near = unit_vectors(np.stack(frame["v"])) @ centres.T
+            gap = near[np.arange(len(near)), home][:, None] - near
+            apart = np.sqrt(np.maximum(0, 2 - 2 * centres @ centres.T))[home]
+            possible = gap <= margin * apart + SLACK
+            possible &= np.arccos(np.clip(near, -1, 1)) <= radius + widest + SLACK
             # Visiting only cells of a lower number finds each pair in one cell, not two.
-            visit = (gap <= margin * apart) & (np.arange(len(centres))[None, :] < home[:, None])
-            visit[np.arange(len(unit)), home] = True
-            row, cell = np.nonzero(visit)
-            yield pd.DataFrame({"cell": cell, "at_home": cell == home[row], "vec_id": frame["vec_id"].to_numpy()[row],
-                                "v": list(unit[row])})
+            possible &= np.arange(len(centres))[None, :] < home[:, None]
+            yield frame[["vec_id", "v", "home"]].assign(visits=[np.flatnonzero(p).astype(np.int32) for p in possible])
 
-    placed = rows.mapInPandas(assign, "cell int, at_home boolean, vec_id long, v array<double>")
-    placed = block_meetings(placed, "cell", "vec_id", BLOCK)
+    found = settled.mapInPandas(visit, f"vec_id long, v {v_type}, home int, visits array<int>").checkpoint()
+    placed = found.select(F.col("home").alias("cell"), F.lit(False).alias("visitor"), "vec_id", "v").unionByName(
+        found.select(F.explode("visits").alias("cell"), F.lit(True).alias("visitor"), "vec_id", "v"))
 
     def products(key: tuple[Any, ...], frame: pd.DataFrame) -> pd.DataFrame:
         _, low, high = key
-        ids, home = frame["vec_id"].to_numpy(), frame["at_home"].to_numpy()
-        v, block = np.stack(frame["v"]), frame["block"].to_numpy()
+        ids, block = frame["vec_id"].to_numpy(), frame["block"].to_numpy()
+        v = unit_vectors(np.stack(frame["v"]))
         counts, labels = np.zeros(len(ids), dtype=np.int64), np.arange(len(ids))
         rows_of = np.flatnonzero(block == low)
         others = np.flatnonzero(block == high)
         for start in range(0, len(rows_of), 512):
             part = rows_of[start:start + 512]
             linked = v[part] @ v[others].T >= threshold
-            linked &= home[part][:, None] | home[others][None, :]
             linked &= part[:, None] != others[None, :]
             a, b = np.nonzero(linked)
             counts[part] += linked.sum(axis=1)
@@ -117,7 +154,7 @@ def _links_of_length(rows: DataFrame, dimensions: int, n: int, threshold: float)
         kept = counts > 0
         return pd.DataFrame({"vec_id": ids[kept], "partner": ids[labels[kept]], "n_links": counts[kept]})
 
-    return placed.groupBy("cell", "low", "high").applyInPandas(
+    return _meetings(placed).groupBy("cell", "low", "high").applyInPandas(
         products, "vec_id long, partner long, n_links long")
 
 

@@ -9,6 +9,7 @@ import sys
 from pathlib import Path
 
 import numpy as np
+import pytest
 
 sys.path.insert(0, str(Path(__file__).resolve().parent))
 
@@ -34,6 +35,21 @@ def test_embedding_groups_match_all_pairs(spark):
     assert embeddings.near_duplicate_vectors(empty).count() == 0
 
 
+@pytest.mark.parametrize("per_cell", [4096, 40])
+def test_no_link_is_lost_when_few_directions_hold_the_variance(spark, monkeypatch, per_cell):
+    monkeypatch.setattr(embeddings, "VECTORS_PER_CELL", per_cell, raising=False)
+    monkeypatch.setattr(embeddings, "BLOCK", 300)
+    rng = np.random.default_rng(2)
+    scale = 1 / np.arange(1, 65)
+    base = rng.normal(size=(1000, 64)) * scale
+    vectors = np.concatenate([base, base + 0.4 * rng.normal(size=base.shape) * scale])
+    unit = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+    expected = (unit @ unit.T >= 0.9).sum(axis=1) - 1
+    table = spark.createDataFrame([(k, v.tolist()) for k, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    found = {r.vec_id: r.n_links for r in embeddings.near_duplicate_vectors(table).collect()}
+    assert [found[k] for k in range(len(vectors))] == expected.tolist()
+
+
 def test_urls_are_judged_by_rule_then_by_links(spark):
     rows = [
         (1, "https://WWW.Example.com/en/a?x#y", ""), (2, "http://example.com/en/b", ""), (3, "http://a.com?q=1", ""),

@@ -28,8 +28,12 @@ KINDS = ("assign", "access", "hex", "entropy")
 WINDOW = 20
 #: Runs of token characters that hold a digit and a letter; tried at the start of a run only.
 CANDIDATE = (r"(?<![A-Za-z0-9+/_-])(?=[A-Za-z+/_-]*+[0-9])(?=[0-9+/_-]*+[A-Za-z])[A-Za-z0-9+/_-]{20,}+")
-#: Least bits per character in a window of 20: hexadecimal digits, other token characters.
-HEX_BITS, TOKEN_BITS = 3.0, 3.9
+#: Runs inside a token that use digits and letters of one case only, as base32 and many keys do.
+ONE_CASE = (r"(?<![0-9a-z])(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[0-9a-z]{20,}+"
+            r"|(?<![0-9A-Z])(?=[A-Z]*+[0-9])(?=[0-9]*+[A-Z])[0-9A-Z]{20,}+")
+#: Bits per character that 99 of 100 random windows of 20 reach: hexadecimal digits, digits and
+#: letters of one case (by the 32 symbols of base32), digits and letters of both cases.
+HEX_BITS, ONE_CASE_BITS, TOKEN_BITS = 2.9, 3.34, 3.64
 #: Random-looking strings that are no secrets: UUIDs, and paths or slugs of short plain words.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
@@ -106,13 +110,18 @@ def _long_enough(value: Column) -> Column:
     return F.char_length(value) >= MIN_ASSIGNED
 
 
+def _least_bits(token: Column, bits: float) -> Column:
+    return F.when(token.rlike("^[0-9A-Fa-f]+$"), F.lit(HEX_BITS)).otherwise(F.lit(bits))
+
+
 def _random_looking(allowed: Sequence[str]):
     def keep(token: Column) -> Column:
         good = F.lit(True)
         for pattern in allowed:
             good = good & ~token.rlike(pattern)
-        least = F.when(token.rlike("^[0-9A-Fa-f]+$"), F.lit(HEX_BITS)).otherwise(F.lit(TOKEN_BITS))
-        return good & (highest_entropy(token) >= least)
+        runs = F.regexp_extract_all(token, F.lit(ONE_CASE), F.lit(0))
+        random_run = F.exists(runs, lambda run: highest_entropy(run) >= _least_bits(run, ONE_CASE_BITS))
+        return good & (random_run | (highest_entropy(token) >= _least_bits(token, TOKEN_BITS)))
     return keep
 
 

@@ -13,6 +13,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import reduce
+from itertools import count
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -87,21 +88,33 @@ def _edges(hosts: DataFrame, links: DataFrame) -> DataFrame:
     return edges.join(degree, ["kind", "source"])
 
 
-def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, rounds: int = 8) -> DataFrame:
+def propagate(seeds: DataFrame, edges: DataFrame, damping: float = 0.85, tolerance: float = 1e-6) -> DataFrame:
     """Personalised PageRank of ``kind, host, seed``: rank flows over edges, and back to seeds.
 
-    Eight rounds leave at most 0.85 ** 8, about a quarter, of the restart weight unspread;
-    every fourth round is checkpointed to keep plans short.
+    Rank flows until every host that a seed reaches has some, and four more rounds change no
+    host's rank by more than ``tolerance`` of it. Hosts far from all seeds have little rank, but
+    trust and distrust are compared host by host. Each four rounds are checkpointed.
+
+    What flows in circles within a group of hosts shrinks by ``damping`` a round, so its sum is
+    known early. It is added once, after eight rounds; the later rounds correct the rest.
     """
-    ranks = seeds.select("kind", "host", F.col("seed").alias("rank"))
-    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("rank"))
-    for k in range(1, rounds + 1):
-        sent = (ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
-                .select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")))
-        ranks = sent.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
-        if k % 4 == 0:
-            ranks = ranks.checkpoint()
-    return ranks
+    ahead = damping ** 4 / (1 - damping ** 4)
+    ranks = seeds.select("kind", "host", F.col("seed").alias("rank")).checkpoint()
+    start = seeds.select("kind", "host", (F.col("seed") * (1 - damping)).alias("rank")).checkpoint()
+    for block in count(1):
+        before = ranks
+        for _ in range(4):
+            sent = (ranks.withColumnRenamed("host", "source").join(edges, ["kind", "source"])
+                    .select("kind", F.col("target").alias("host"), (F.col("rank") * F.col("share") * damping).alias("rank")))
+            ranks = sent.unionByName(start).groupBy("kind", "host").agg(F.sum("rank").alias("rank"))
+        ranks = ranks.checkpoint()
+        both = ranks.withColumn("old", F.lit(0.0)).unionByName(
+            before.select("kind", "host", F.lit(0.0).alias("rank"), F.col("rank").alias("old")))
+        moved = both.groupBy("kind", "host").agg(F.sum("rank").alias("rank"), F.sum("old").alias("old"))
+        if moved.where(F.abs(F.col("rank") - F.col("old")) > tolerance * F.abs("rank")).isEmpty():
+            return ranks
+        if block == 2:
+            ranks = moved.select("kind", "host", (F.col("rank") + ahead * (F.col("rank") - F.col("old"))).alias("rank")).checkpoint()
 
 
 def filter_urls(pages: DataFrame, rules: Sequence[Rule] = DEFAULT_RULES, threshold: float = 1.0) -> DataFrame:

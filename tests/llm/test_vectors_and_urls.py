@@ -68,6 +68,15 @@ def test_urls_are_judged_by_rule_then_by_links(spark):
     assert url_filter.filter_urls(spark.createDataFrame([], "page_id long, url string, html string")).count() == 0
 
 
+def test_distrust_reaches_hosts_many_links_away(spark):
+    rows = [(0, "http://x.net/es/1", "")]
+    rows += [(k, f"http://h{k}.org/", f'<a href="//{"x.net" if k == 1 else f"h{k - 1}.org"}/">') for k in range(1, 13)]
+    found = url_filter.filter_urls(spark.createDataFrame(rows, "page_id long, url string, html string")).collect()
+    assert {r.verdict for r in found} == {"block"}
+    # One way without loss: each host has 0.85 of the distrust of the one it links to.
+    assert {r.page_id: round(r.distrust, 5) for r in found} == {k: round(0.15 * 0.85 ** k, 5) for k in range(13)}
+
+
 def test_components_of_chains_and_stars(spark):
     edges = [(k, k + 1) for k in range(100, 160)] + [(7, k) for k in range(20, 60)] + [(3, 3)]
     found = connected_components(spark.createDataFrame(edges, "a long, b long")).collect()

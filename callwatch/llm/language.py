@@ -21,6 +21,8 @@ from callwatch.llm.columns import read_documents
 BUCKETS = 4096
 SUBWORD_SIZES = (3, 4)
 UNKNOWN = "und"
+#: Part of the way from chance to certainty below which a score is no evidence.
+NEAR_CHANCE = 0.05
 SCORE_TYPE = "struct<lang_pred:string, score:double, accepted:boolean>"
 
 
@@ -105,8 +107,9 @@ def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray,
               precision: float = 0.95) -> LanguageModel:
     """Fit the temperature by log loss, then the lowest score that keeps ``precision``.
 
-    A score below one and a half times chance is no evidence for any language, as with scripts
-    that no training text used, and is always rejected.
+    A score next to chance is no evidence for any language, as with scripts that no training
+    text used, and is always rejected. A single language has no rival, so its score says nothing
+    and rejects nothing.
     """
     if not len(labels):
         return model
@@ -124,7 +127,9 @@ def calibrate(model: LanguageModel, shares: np.ndarray, labels: np.ndarray,
     kept_right = np.cumsum(right[order]) / (rows + 1)
     good = np.flatnonzero(kept_right >= precision)
     threshold = score[order[good[-1]]] if len(good) and good[-1] < len(rows) - 1 else 0.0
-    return LanguageModel(model.languages, model.logits, model.bias, temperature, max(1.5 / len(model.languages), float(threshold)))
+    chance = 1 / len(model.languages)
+    floor = chance + NEAR_CHANCE * (1 - chance) if len(model.languages) > 1 else 0.0
+    return LanguageModel(model.languages, model.logits, model.bias, temperature, max(floor, float(threshold)))
 
 
 def fit_language_model(labelled: DataFrame, per_language: int = 500) -> LanguageModel | None:

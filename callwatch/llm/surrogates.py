@@ -1,15 +1,16 @@
 """Replace private data by surrogates of the same kind and format, in Spark expressions only.
 
 E-mail addresses, phone numbers, IP addresses, long account numbers and names after a title
-are found in whole texts. Each distinct value gets one surrogate, drawn by a keyed hash, so
-the same person or number reads the same everywhere. Digits stay digits, letters stay letters
+are found in whole texts. What a value stands for gets one surrogate, drawn by a keyed hash: a
+surname, the digits of a number, an address in lower case. So the same person or number reads
+the same everywhere, and each value keeps its own way of writing. Digits stay digits, letters stay letters
 of their case and script, and a given name keeps the gender of its title. Surrogates that
-two values share, or that occur as real values, are drawn again until none are left.
+two of them share, or that are real themselves, are drawn again until none are left.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from callwatch.llm.columns import read_documents, text_key
@@ -29,7 +30,11 @@ ALPHABETS = (
 )
 EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
-PHONE = r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{2,4}\)?(?:[ .-]?[0-9]{2,4}){2,4}(?![0-9])"
+#: With a country code; with an area code in brackets; three, three and four digits; with a leading 0.
+PHONE = (r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
+         r"|(?<![0-9A-Za-z+])(?<![0-9][ .-])(?:(?:1[ .-]?)?\([0-9]{2,5}\)[ .-]?[0-9]{3,4}[ .-]?[0-9]{3,4}"
+         r"|(?:1[ .-])?[0-9]{3}[ .-][0-9]{3}[ .-][0-9]{4}|0[0-9](?:[ .-][0-9]{2}){4}"
+         r"|0[0-9]{2,4}[ -][0-9]{3,4}[ -][0-9]{3,4}|0[0-9]{2,4}[ /-][0-9]{6,8})(?![0-9A-Za-z]|[ .-][0-9])")
 ACCOUNT = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-Za-z])"
 NAME = r"\b(?:" + "|".join(TITLES_MALE + TITLES_FEMALE) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 KINDS = {"email": EMAIL, "ip": ADDRESS, "phone": PHONE, "account": ACCOUNT, "name": NAME}
@@ -54,31 +59,77 @@ def _same_format(value: Column, draw: Column) -> Column:
     return F.array_join(F.transform(F.split(value, ""), replace), "")
 
 
-def _name(value: Column, draw: Column) -> Column:
-    """Title kept, given name of the title's gender and the name's script, surname drawn."""
+def _name_parts(value: Column) -> tuple[Column, Column, Column]:
+    """Title with its space, given name or null, and surname."""
     title = F.regexp_extract(value, r"^\S+ ", 0)
     words = F.split(F.substring(value, F.char_length(title) + 1, F.char_length(value)), " ")
-    female = F.regexp_replace(title, r"[. ]", "").isin(*TITLES_FEMALE)
-    cyrillic = value.rlike(r"\p{IsCyrillic}$")
+    return title, F.when(F.size(words) > 1, F.get(words, F.lit(0))), F.element_at(words, -1)
+
+
+def _is_female(title: Column) -> Column:
+    return F.regexp_replace(title, r"[. ]", "").isin(*TITLES_FEMALE)
+
+
+def entity(value: Column, kind: Column) -> Column:
+    """What a value stands for, however it is written."""
+    return (F.when(kind == "email", F.lower(value)).when(kind == "name", _name_parts(value)[2])
+            .when(kind.isin("phone", "account"), F.regexp_replace(value, "[^0-9]", "")).otherwise(value))
+
+
+def surrogate(real: Column, kind: Column, key: str, attempt: Column) -> Column:
+    """The ``attempt``-th surrogate of an entity under ``key``."""
+    draw = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), real), 256)
+    address = F.concat_ws(".", F.lit("10"), *[(_byte(draw, F.lit(k)) % 254 + 1).cast("string") for k in range(3)])
+    local = _same_format(F.split_part(real, F.lit("@"), F.lit(1)), draw)
+    mail = F.concat(local, F.lit("@"), F.translate(F.substring(draw, 57, 4), "0123456789", "ghijklmnop"), F.lit(".example.com"))
+    return F.when(kind == "email", mail).when(kind == "ip", address).otherwise(_same_format(real, draw))
+
+
+def _given_name(person: Column, surname: Column, female: Column) -> Column:
+    """Given name of the ``person``-th bearer of a surname; after the single names come double ones."""
+    cyrillic = surname.rlike(r"\p{IsCyrillic}$")
     given = F.lit(None).cast("string")
     for (script, gender), names in GIVEN_NAMES.items():
         fits = (cyrillic == F.lit(script == "cyrillic")) & (female == F.lit(gender == "female"))
-        given = F.when(fits, F.get(F.array(*map(F.lit, names)), _byte(draw, F.lit(31)) % len(names))).otherwise(given)
-    surname = _same_format(F.element_at(words, -1), draw)
-    return F.concat(title, F.when(F.size(words) > 1, F.concat(given, F.lit(" "), surname)).otherwise(surname))
+        digits = F.split(F.conv(person.cast("string"), 10, len(names)), "")
+        choice, size = F.array(*map(F.lit, names)), F.lit(len(names))
+        own = F.transform(digits, lambda d: F.get(choice, F.pmod(d.cast("int") + F.crc32(surname), size).cast("int")))
+        given = F.when(fits, F.array_join(own, "-")).otherwise(given)
+    return given
 
 
-def surrogate(value: Column, kind: Column, key: str, attempt: Column) -> Column:
-    """The ``attempt``-th surrogate of a value under ``key``."""
-    draw = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), value), 256)
-    address = F.concat_ws(".", F.lit("10"), *[(_byte(draw, F.lit(k)) % 254 + 1).cast("string") for k in range(3)])
-    local = _same_format(F.split_part(value, F.lit("@"), F.lit(1)), draw)
-    mail = F.concat(local, F.lit("@"), F.translate(F.substring(draw, 57, 4), "0123456789", "ghijklmnop"), F.lit(".example.com"))
-    return (F.when(kind == "email", mail).when(kind == "ip", address).when(kind == "name", _name(value, draw))
-            .otherwise(_same_format(value, draw)))
+def _written_like(value: Column, kind: Column, drawn: Column, person: Column) -> Column:
+    """The surrogate ``drawn`` for the entity of ``value``, in the format of ``value``."""
+    def digit(char: Column, at: Column) -> Column:
+        before = F.char_length(F.regexp_replace(F.substring(value, F.lit(1), at), "[^0-9]", ""))
+        return F.when(char.between("0", "9"), F.substring(drawn, before + 1, F.lit(1))).otherwise(char)
+
+    def letter(char: Column, at: Column) -> Column:
+        own = F.substring(value, at + 1, F.lit(1))
+        return F.when((at < F.instr(value, "@")) & own.between("A", "Z"), F.upper(char)).otherwise(char)
+
+    title, given, _ = _name_parts(value)
+    name = F.concat(title, F.when(given.isNotNull(), F.concat(_given_name(person, drawn, _is_female(title)), F.lit(" "))).otherwise(""), drawn)
+    return (F.when(kind == "name", name).when(kind == "email", F.array_join(F.transform(F.split(drawn, ""), letter), ""))
+            .when(kind == "ip", drawn).otherwise(F.array_join(F.transform(F.split(value, ""), digit), "")))
 
 
 def assign_surrogates(values: DataFrame, key: str) -> DataFrame:
+    """``value, kind, surrogate`` of every ``value, kind``; values of one entity share its surrogate."""
+    title, given, _ = _name_parts(F.col("value"))
+    bearers = Window.partitionBy("entity", "female").orderBy(F.xxhash64("given"), "given")
+    group = F.when(F.col("kind").isin("phone", "account"), "number").otherwise(F.col("kind"))
+    known = values.withColumn("entity", entity(F.col("value"), F.col("kind"))).withColumn("group", group)
+    names = (known.where("kind = 'name'").withColumn("given", given).withColumn("female", _is_female(title))
+             .withColumn("person", F.dense_rank().over(bearers) - 1).drop("given", "female"))
+    known = names.unionByName(known.where("kind <> 'name'").withColumn("person", F.lit(0)))
+    drawn = _distinct_surrogates(known.select(F.col("entity").alias("value"), F.col("group").alias("kind")).distinct(), key)
+    drawn = drawn.select(F.col("value").alias("entity"), F.col("kind").alias("group"), F.col("surrogate").alias("drawn"))
+    return known.join(drawn, ["entity", "group"]).select(
+        "value", "kind", _written_like(F.col("value"), F.col("kind"), F.col("drawn"), F.col("person")).alias("surrogate"))
+
+
+def _distinct_surrogates(values: DataFrame, key: str) -> DataFrame:
     """``value, kind, surrogate`` with distinct surrogates that are no values themselves.
 
     Of several values that draw the same surrogate the first in order keeps it and the others

@@ -1,9 +1,9 @@
-"""Long repeated strings, found by a family of sampled suffix arrays.
+"""Long repeated strings, found by a hash index of sampled suffixes.
 
 Only suffixes at anchors are indexed: in every window of the wanted length, the 200-byte
 string with the smallest hash is an anchor, so equal windows have the same anchor at the same
-place. A batch of documents becomes one level of the index, its anchors ordered by their
-string with the number of occurrences. New batches are matched against the levels there
+place. No suffix array is built: a batch of documents becomes one level of the index, an
+unordered table of the hashes of its anchors' strings with the number of occurrences. New batches are matched against the levels there
 are, and levels of about equal size merge, so that n batches leave about log n levels.
 
 Anchors that occur again are then compared with the bytes around them, which gives the exact

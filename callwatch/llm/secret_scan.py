@@ -35,9 +35,10 @@ ONE_CASE = (r"(?<![0-9a-z])(?=[a-z]*+[0-9])(?=[0-9]*+[a-z])[0-9a-z]{20,}+"
 #: letters of one case (by the 32 symbols of base32), digits and letters of both cases.
 HEX_BITS, ONE_CASE_BITS, TOKEN_BITS = 2.9, 3.34, 3.64
 #: Random-looking strings that are no secrets: UUIDs, and paths or slugs of short plain words.
+#: Repeated groups are possessive, which Java matches without recursion however long the text is.
 ALLOWED = (
     r"^[0-9A-Fa-f]{8}(-[0-9A-Fa-f]{4}){3}-[0-9A-Fa-f]{12}$",
-    r"^[/_-]*([A-Za-z]{1,12}|[0-9]{1,4})([/_-]+([A-Za-z]{1,12}|[0-9]{1,4}))+[/_-]*$",
+    r"^[/_-]*(?:[A-Za-z]{1,12}|[0-9]{1,4})(?:[/_-]+(?:[A-Za-z]{1,12}|[0-9]{1,4}))++[/_-]*$",
 )
 SPANS = "array<struct<start:int, end:int, kind:int>>"
 

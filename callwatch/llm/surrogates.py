@@ -10,6 +10,8 @@ two of them share, or that are real themselves, are drawn again until none are l
 
 from __future__ import annotations
 
+import secrets
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -28,7 +30,8 @@ ALPHABETS = (
     "абвгдежзиклмнопрстуфхцчшэюя", "АБВГДЕЖЗИКЛМНОПРСТУФХЦЧШЭЮЯ",
     "αβγδεζηθικλμνξοπρστυφχψω", "ΑΒΓΔΕΖΗΘΙΚΛΜΝΞΟΠΡΣΤΥΦΧΨΩ",
 )
-EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)+"
+#: The repeated group is possessive, which Java matches without recursion however long the text is.
+EMAIL = r"(?<![A-Za-z0-9._%+-])[A-Za-z0-9._%+-]++@[A-Za-z0-9-]+(?:\.[A-Za-z0-9-]+)++"
 ADDRESS = r"(?<![0-9.])(?:[0-9]{1,3}\.){3}[0-9]{1,3}(?![0-9]|\.[0-9])"
 #: With a country code; with an area code in brackets; three, three and four digits; with a leading 0.
 PHONE = (r"(?<![0-9A-Za-z])\+[0-9]{1,3}[ .-]?\(?[0-9]{1,4}\)?(?:[ .-]?[0-9]{2,4}){2,5}(?![0-9])"
@@ -39,7 +42,9 @@ ACCOUNT = r"(?<![0-9A-Za-z])[0-9]{4}(?:[ -]?[0-9]{4}){2}[ -]?[0-9]{1,7}(?![0-9A-
 NAME = r"\b(?:" + "|".join(TITLES_MALE + TITLES_FEMALE) + r")\.? \p{Lu}\p{Ll}+(?: \p{Lu}\p{Ll}+)?"
 KINDS = {"email": EMAIL, "ip": ADDRESS, "phone": PHONE, "account": ACCOUNT, "name": NAME}
 PRIVATE = "|".join(f"(?:{p})" for p in KINDS.values())
-MAX_DRAWS = 20
+#: After each four draws without success a surrogate may be longer, so every shape has enough of them.
+DRAWS_PER_LENGTH = 4
+MAX_DRAWS = 60
 
 
 def _byte(draw: Column, at: Column) -> Column:
@@ -79,10 +84,15 @@ def entity(value: Column, kind: Column) -> Column:
 def surrogate(real: Column, kind: Column, key: str, attempt: Column) -> Column:
     """The ``attempt``-th surrogate of an entity under ``key``."""
     draw = F.sha2(F.concat_ws("\x1f", F.lit(key), attempt.cast("string"), real), 256)
-    address = F.concat_ws(".", F.lit("10"), *[(_byte(draw, F.lit(k)) % 254 + 1).cast("string") for k in range(3)])
+    more = F.floor(attempt / DRAWS_PER_LENGTH).cast("int")
+    network = F.when(more == 0, F.lit(10)).otherwise(F.lit(240) + _byte(draw, F.lit(4)) % 16)
+    address = F.concat_ws(".", network, *[(_byte(draw, F.lit(k)) % 254 + 1).cast("string") for k in range(3)])
     local = _same_format(F.split_part(real, F.lit("@"), F.lit(1)), draw)
-    mail = F.concat(local, F.lit("@"), F.translate(F.substring(draw, 57, 4), "0123456789", "ghijklmnop"), F.lit(".example.com"))
-    return F.when(kind == "email", mail).when(kind == "ip", address).otherwise(_same_format(real, draw))
+    domain = F.translate(F.substring(draw, F.lit(57), more + 4), "0123456789", "ghijklmnop")
+    letter = F.when(real.rlike(r"\p{IsCyrillic}$"), "а").when(real.rlike(r"\p{IsGreek}$"), "α").otherwise("a")
+    name = _same_format(F.concat(real, F.repeat(letter, more)), draw)
+    return (F.when(kind == "email", F.concat(local, F.lit("@"), domain, F.lit(".example.com")))
+            .when(kind == "ip", address).when(kind == "name", name).otherwise(_same_format(real, draw)))
 
 
 def _given_name(person: Column, surname: Column, female: Column) -> Column:
@@ -175,6 +185,11 @@ def replace_private_data(documents: DataFrame, key: str) -> DataFrame:
     return joined.select(*[changed.alias("text") if c == "text" else F.col(c) for c in kept], count.alias("n_replaced"))
 
 
-def documents_with_surrogates(spark: SparkSession, table_dir: str, key: str = "callwatch") -> DataFrame:
-    """Every document with its private data replaced by surrogates."""
+def documents_with_surrogates(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Every document with its private data replaced by surrogates.
+
+    The key is the session's ``callwatch.surrogates.key``. Without one a random key is drawn for
+    the run: surrogates then can't be traced by trying values, and differ from run to run.
+    """
+    key = spark.conf.get("callwatch.surrogates.key", None) or secrets.token_hex(16)
     return replace_private_data(read_documents(spark, table_dir).select("doc_id", "text"), key)

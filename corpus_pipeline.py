@@ -20,34 +20,55 @@ from callwatch.llm.text_join import near_duplicate_texts
 from callwatch.session import work_root
 
 
+def _carried(docs: DataFrame, *columns: str) -> DataFrame:
+    """The columns that a step reads, and the whole row in ``document``, out of the way of its names."""
+    return docs.select(*columns, F.struct("*").alias("document"))
+
+
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents whose language is recognised."""
-    return identify(docs).where("accepted").select(*docs.columns)
+    """Documents whose language is recognised.
+
+    Null texts, empty ones and texts without a letter have no language and go. Repeated rows
+    are judged alike. Without any labelled text nothing is recognised.
+    """
+    return identify(_carried(docs, "doc_id", "text", "lang")).where("accepted").select("document.*")
 
 
 def one_of_each_group(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The document with the smallest id of each group that shares four fifths of its five-word shingles."""
-    copies = near_duplicate_texts(docs, percent=80, words=5).where("component_id <> doc_id").select("doc_id").distinct()
+    """The document with the smallest id of each group that shares four fifths of its five-word shingles.
+
+    Texts without words are in no group and stay, and so do documents without an id. Rows that
+    repeat an id stay or go together.
+    """
+    groups = near_duplicate_texts(docs.select("doc_id", "text"), percent=80, words=5)
+    copies = groups.where("component_id <> doc_id").select("doc_id").distinct()
     return docs.join(copies, "doc_id", "left_anti").select(*docs.columns)
 
 
 def without_benchmarks(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents that are not contaminated by benchmark text."""
-    return without_contaminated(docs, spark.read.parquet(f"{sf_dir}/benchmark.parquet"))
+    """Documents that are not contaminated by benchmark text; those without words stay."""
+    benchmark = spark.read.parquet(f"{sf_dir}/benchmark.parquet")
+    return without_contaminated(_carried(docs, "doc_id", "text"), benchmark).select("document.*")
 
 
 def without_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Every document, with its secrets replaced by a mark."""
-    text = redacted(F.col("text"), F.col("secret_spans"))
-    changed = add_secret_spans(docs).withColumn("text", text)
-    if "n_chars" in docs.columns:
+    """Every document, with its secrets replaced by a mark; null and empty texts stay as they are."""
+    found = add_secret_spans(_carried(docs, "text"))
+    clean = found.select("document", (F.size("secret_spans") > 0).alias("changed"),
+                         redacted(F.col("text"), F.col("secret_spans")).alias("text"))
+    kept = {c: F.col("document")[c].alias(c) for c in docs.columns} | {"text": F.col("text")}
+    if "n_chars" in kept:
         length = F.char_length("text").cast(docs.schema["n_chars"].dataType)
-        changed = changed.withColumn("n_chars", F.when(F.size("secret_spans") > 0, length).otherwise(F.col("n_chars")))
-    return changed.select(*docs.columns)
+        kept["n_chars"] = F.when(F.col("changed"), length).otherwise(F.col("document.n_chars")).alias("n_chars")
+    return clean.select(*kept.values())
 
 
 def training_mix(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Documents of the mix with ``taken``, the number of their words it takes."""
+    """Documents of the mix with ``taken``, the number of their words it takes.
+
+    Documents without words, or without an id, are not in it. A column ``taken`` of the input
+    is replaced. Of rows that repeat an id each has the highest number that one of them was given.
+    """
     weights = label_weights(spark.read.parquet(f"{sf_dir}/labels.parquet"))
     taken = mix(docs, weights).groupBy("doc_id").agg(F.max("taken").alias("taken")).where("taken > 0")
     return docs.drop("taken").join(taken, "doc_id").select(*[c for c in docs.columns if c != "taken"], "taken")

@@ -10,7 +10,10 @@ Spark packs many small files into one partition up to ``spark.sql.files.maxParti
 
 from __future__ import annotations
 
+import re
 from collections.abc import Iterable
+from fnmatch import fnmatch
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -65,16 +68,29 @@ def read_archive_lines(spark: SparkSession, paths: str | Iterable[str], base_dir
     return file_lines(files, base_dir)
 
 
+def _check_all_are_read(spark: SparkSession, folder: str, file_pattern: str, max_depth: int) -> None:
+    """Fail if the folder holds files that the stream would pass over."""
+    everything = spark.read.format("text").option("recursiveFileLookup", "true").load(folder).inputFiles()
+    scheme = re.compile(r"\A[a-z0-9]+:(//[^/]*)?")
+    root = scheme.sub("", folder).rstrip("/") + "/"
+    for path in everything:
+        *folders, name = scheme.sub("", unquote(path)).removeprefix(root).split("/")
+        if len(folders) > max_depth or not fnmatch(name, file_pattern):
+            raise ValueError(f"{path} isn't named {file_pattern} at most {max_depth} folders below {folder}")
+
+
 def archive_stream(spark: SparkSession, folder: str, base_dir: str, files_per_batch: int = 1,
-                   file_pattern: str = "*.gz", max_depth: int = 8) -> DataFrame:
+                   file_pattern: str = "*.*", max_depth: int = 16) -> DataFrame:
     """The archive folder as a stream of lines, files ordered by modification time, then path.
 
     ``files_per_batch`` files are taken per micro-batch. Files added later are picked up
     by the next run on the same checkpoint. The age limit is lifted so that files
     uploaded long after their calls are still read. Spark orders files by time alone and
     leaves equal times as it lists them; matches of a glob are listed by path, so the files
-    are named by ``file_pattern`` at up to ``max_depth`` folders below ``folder``.
+    are named by ``file_pattern`` at up to ``max_depth`` folders below ``folder``. A file outside
+    that pattern is an error, not a silent loss.
     """
+    _check_all_are_read(spark, folder, file_pattern, max_depth)
     levels = ",".join("*/" * depth + file_pattern for depth in range(max_depth + 1))
     files = (
         spark.readStream.format("text")

@@ -184,6 +184,24 @@ def test_monitor_fire_filter(spark, scratch):
     assert final == {"Brush Fire": 2}
 
 
+def test_incremental_ingest_reads_every_file_or_fails(spark, scratch):
+    """A plain text file, and one ten folders deep, are read as the batch job reads them."""
+    from callwatch.plans.archive_files import incremental_ingest, ingest_archive
+
+    folder, deep = f"{scratch}/in/archive", f"{scratch}/in/archive" + "/x" * 10
+    os.makedirs(deep)
+    for k, path in enumerate((f"{folder}/plain.csv", f"{deep}/a file.csv")):
+        with open(path, "w", encoding="utf-8") as out:
+            out.write(f"{HEADER}\np{k},Aid,t,,,,I{k}\n")
+    streamed = incremental_ingest(spark, folder, f"{scratch}/in", HEADER, f"{scratch}/out", f"{scratch}/checkpoint").read_calls(spark)
+    whole = ingest_archive(spark, folder, f"{scratch}/in", HEADER, f"{scratch}/whole").calls
+    assert {(r.file_name, r.incident_id) for r in streamed.collect()} == {(r.file_name, r.incident_id) for r in whole.collect()}
+    assert streamed.count() == 2
+    open(f"{folder}/noname", "w", encoding="utf-8").close()
+    with pytest.raises(ValueError, match="noname"):
+        archive_stream(spark, folder, f"{scratch}/in")
+
+
 def test_replay_lines_and_incremental_ingest(spark, scratch, small_dir):
     files = sorted(_sample_archive_files(small_dir, 4) + MADE_UP_FILES, key=lambda f: (f[1], f[0]))
     root = os.path.join(scratch, "in")

@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from callwatch.functions.formatting import format_coordinate
-from callwatch.operators import aggregates, ingest, ordering, quality, sketches
+from callwatch.operators import aggregates, ingest, ordering, quality, sketches, spelling
 from callwatch.sources.tables import CALL_LINES, header_of, read_table
 
 LOG = logging.getLogger(__name__)
@@ -132,6 +132,11 @@ def spelling_variants(spark: SparkSession, table_dir: str) -> DataFrame:
     return quality.type_spelling_variants(clean_frequency(spark, table_dir))
 
 
+def misspelled_call_types(spark: SparkSession, table_dir: str) -> DataFrame:
+    """Types that look like misspellings of a type with at least ten times the calls."""
+    return spelling.misspelled_types(clean_frequency(spark, table_dir))
+
+
 def monthly_frequency(spark: SparkSession, table_dir: str) -> DataFrame:
     """Calls per upload month (of the file) and cleaned type."""
     calls = cleaned_calls(spark, table_dir, keep=("file_time",))

@@ -3,10 +3,16 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from callwatch.functions.formatting import coordinate_number
+from callwatch.functions.times import call_time, microseconds
 from callwatch.operators import ingest
 from callwatch.operators import topic as topic_ops
-from callwatch.sources.tables import TOPIC_RECORDS, read_table
+from callwatch.operators.areas import with_area
+from callwatch.operators.trends import delay_quantiles
+from callwatch.session import work_root
+from callwatch.sources.tables import SERVICE_AREAS, TOPIC_RECORDS, read_table
 
 
 def messages(spark: SparkSession, table_dir: str) -> DataFrame:
@@ -32,3 +38,15 @@ def retry_duplicates(spark: SparkSession, table_dir: str) -> DataFrame:
 def undecodable_values(spark: SparkSession, table_dir: str) -> DataFrame:
     """Messages whose value is not well-formed UTF-8, with its size in bytes."""
     return topic_ops.undecodable_values(messages(spark, table_dir))
+
+
+def arrival_delays(spark: SparkSession, table_dir: str) -> DataFrame:
+    """How long calls take to reach the topic: median and 99th percentile per area over 28 days."""
+    work_root(spark)
+    lines = ingest.topic_lines(messages(spark, table_dir), keep=("timestamp",))
+    calls = ingest.parse_valid_calls(lines, keep=("timestamp",)).select(
+        "timestamp", call_time(F.col("date_time")).alias("call_time"), coordinate_number(F.col("latitude")).alias("lat"),
+        coordinate_number(F.col("longitude")).alias("lon")).where("call_time is not null")
+    delay = (microseconds(F.col("timestamp")) - microseconds(F.col("call_time"))) / 1e6
+    placed = with_area(calls, read_table(spark, table_dir, SERVICE_AREAS))
+    return delay_quantiles(placed.select(F.to_date("timestamp").alias("day"), "area_id", delay.alias("delay")))

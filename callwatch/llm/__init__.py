@@ -3,5 +3,6 @@
 Each module holds one operator on DataFrames and the job that applies it to the stored
 tables: language identification, private-data surrogates, secret scans, benchmark
 decontamination, duplicate passages (sampled suffix index and content-defined chunks), near
-duplicates of texts and of embeddings, URL filters and source mixing.
+duplicates of texts and of embeddings, URL filters, source mixing, dataset manifests, quality
+scores and token alignment.
 """

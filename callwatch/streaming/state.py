@@ -10,6 +10,9 @@ checkpoint.
 
 from __future__ import annotations
 
+from concurrent.futures import ThreadPoolExecutor
+
+from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -38,6 +41,19 @@ def write_version(df: DataFrame, folder: str, batch_id: int, part: str = DEFAULT
     df.write.mode("overwrite").parquet(batch_path(folder, batch_id, part))
 
 
+def write_versions(tables: dict[str, DataFrame], batch_id: int, part: str = DEFAULT_PART) -> None:
+    """Write the version of ``batch_id`` of several folders at the same time.
+
+    The tables of a micro-batch are small, so one after the other they would mostly wait for
+    the start and end of each job. A failed write is raised once all have ended.
+    """
+    with ThreadPoolExecutor(max(1, len(tables))) as pool:
+        writes = [pool.submit(inheritable_thread_target(df.sparkSession)(write_version), df, folder, batch_id, part)
+                  for folder, df in tables.items()]
+    for write in writes:
+        write.result()
+
+
 def read_version(spark: SparkSession, folder: str, batch_id: int, schema: T.StructType,
                  part: str = DEFAULT_PART) -> DataFrame:
     """Version ``batch_id``, or an empty table before the first batch.

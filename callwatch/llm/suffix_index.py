@@ -186,4 +186,4 @@ def without_repeated_strings(documents: DataFrame) -> DataFrame:
 
 def documents_without_repeats(spark: SparkSession, table_dir: str) -> DataFrame:
     """What is left of each document without its long repeated strings."""
-    return without_repeated_strings(read_documents(spark, table_dir)).drop("text")
+    return without_repeated_strings(read_documents(spark, table_dir))

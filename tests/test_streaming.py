@@ -392,3 +392,25 @@ def test_missing_state_stops_the_stream(spark, scratch):
     monitor = CallMonitor(os.path.join(scratch, "out"))
     with pytest.raises(Exception, match="PATH_NOT_FOUND"):
         monitor.process_batch(spark.createDataFrame([("x,Fire",)], "value string"), 3)
+
+
+def _jobs_of(spark, name, run):
+    """The number of Spark jobs that ``run`` starts."""
+    spark.sparkContext.setJobGroup(name, name)
+    try:
+        run()
+        return len(spark.sparkContext.statusTracker().getJobIdsForGroup(name))
+    finally:
+        spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+
+
+def _lines_of_a_file(spark):
+    # Made-up lines of one archive file: its header, two calls and a malformed line.
+    rows = [("a.csv", datetime(2024, 1, 1), k + 1, line) for k, line in enumerate([HEADER, "x,Fire,t,1,2,,I1", "1,2,3,4,5,6,7,8", "y,Aid,t,,,,I2"])]
+    return spark.createDataFrame(rows, "file_name string, file_time timestamp, line_no int, value string").localCheckpoint()
+
+
+def test_a_replayed_file_takes_one_job(spark, scratch):
+    lines, replay = _lines_of_a_file(spark), jobs.ReplayLines(os.path.join(scratch, "lines"), HEADER)
+    assert _jobs_of(spark, "replayed file", lambda: replay.process_batch(lines, 0)) == 1
+    assert replay.read(spark).count() == 3

@@ -414,3 +414,10 @@ def test_a_replayed_file_takes_one_job(spark, scratch):
     lines, replay = _lines_of_a_file(spark), jobs.ReplayLines(os.path.join(scratch, "lines"), HEADER)
     assert _jobs_of(spark, "replayed file", lambda: replay.process_batch(lines, 0)) == 1
     assert replay.read(spark).count() == 3
+
+
+def test_jobs_of_a_monitored_micro_batch(spark, scratch):
+    lines, monitor = _lines_of_a_file(spark), CallMonitor(os.path.join(scratch, "monitor"), header=HEADER, keying="file")
+    monitor.process_batch(lines, 0)
+    assert _jobs_of(spark, "monitored file", lambda: monitor.process_batch(lines, 1)) <= 19
+    assert {(r.call_type, r.total_calls) for r in monitor.batch_rows(spark).where("batch_id = 1").collect()} == {("Fire", 2), ("Aid", 2)}

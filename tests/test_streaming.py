@@ -416,6 +416,14 @@ def test_a_replayed_file_takes_one_job(spark, scratch):
     assert replay.read(spark).count() == 3
 
 
+def test_calls_and_malformed_lines_take_one_job(spark, scratch):
+    lines, job = _lines_of_a_file(spark), jobs.CallIngest(os.path.join(scratch, "ingest"), keep=("file_name",), header=HEADER)
+    job.process_batch(lines.limit(0), 0)
+    assert (job.read_calls(spark).count(), job.read_quarantine(spark).count()) == (0, 0)
+    assert _jobs_of(spark, "ingested file", lambda: job.process_batch(lines, 1)) == 1
+    assert (job.read_calls(spark).count(), job.read_quarantine(spark).count()) == (2, 1)
+
+
 def test_jobs_of_a_monitored_micro_batch(spark, scratch):
     lines, monitor = _lines_of_a_file(spark), CallMonitor(os.path.join(scratch, "monitor"), header=HEADER, keying="file")
     monitor.process_batch(lines, 0)

@@ -429,3 +429,11 @@ def test_jobs_of_a_monitored_micro_batch(spark, scratch):
     monitor.process_batch(lines, 0)
     assert _jobs_of(spark, "monitored file", lambda: monitor.process_batch(lines, 1)) <= 19
     assert {(r.call_type, r.total_calls) for r in monitor.batch_rows(spark).where("batch_id = 1").collect()} == {("Fire", 2), ("Aid", 2)}
+
+
+def test_a_large_folder_is_listed_in_few_tasks(spark, scratch):
+    root, tracker = os.path.join(scratch, "in"), spark.sparkContext.statusTracker()
+    _write_archive(root, [(f"archive/{k}.csv.gz", 1_000 + k, [HEADER]) for k in range(90)])
+    assert _jobs_of(spark, "listing", lambda: archive_stream(spark, f"{root}/archive", root)) > 0
+    stages = [stage for job in tracker.getJobIdsForGroup("listing") for stage in tracker.getJobInfo(job).stageIds]
+    assert max(tracker.getStageInfo(stage).numTasks for stage in stages) <= 2 * spark.sparkContext.defaultParallelism

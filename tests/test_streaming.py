@@ -431,6 +431,13 @@ def test_jobs_of_a_monitored_micro_batch(spark, scratch):
     assert {(r.call_type, r.total_calls) for r in monitor.batch_rows(spark).where("batch_id = 1").collect()} == {("Fire", 2), ("Aid", 2)}
 
 
+def test_a_micro_batch_of_files_starts_few_jobs(spark, scratch):
+    """Archives of thousands of files take hundreds of micro-batches, each with these jobs."""
+    lines, monitor = _lines_of_a_file(spark), CallMonitor(os.path.join(scratch, "monitor"), header=HEADER, keying="file")
+    monitor.process_batch(lines, 0)
+    assert _jobs_of(spark, "few jobs", lambda: monitor.process_batch(lines, 1)) <= 13
+
+
 def test_a_large_folder_is_listed_in_few_tasks(spark, scratch):
     root, tracker = os.path.join(scratch, "in"), spark.sparkContext.statusTracker()
     _write_archive(root, [(f"archive/{k}.csv.gz", 1_000 + k, [HEADER]) for k in range(90)])
